@@ -98,3 +98,40 @@ def top_stories_described(spark: SparkSession, data_dir: str, start_day: int = 2
     out = stories.join(d, stories["source_url"].eqNullSafe(d["_u"]) & (stories["day"] == d["_d"]), "left")
     return out.select("rank", "source_url", "day", "importance",
                       F.coalesce(F.col("description"), F.lit("")).alias("description"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the results above.
+CODE_DICTIONARY_SQL = """
+SELECT code, description FROM (
+  SELECT code, description, row_number() OVER (PARTITION BY code ORDER BY entry_no DESC) AS rn FROM code_entries)
+WHERE rn = 1
+"""
+
+_DICTIONARY_CTE = "dict AS (" + CODE_DICTIONARY_SQL + ")"
+
+DECODED_EVENT_CODES_SQL = """
+WITH """ + _DICTIONARY_CTE + """,
+codes AS (SELECT DISTINCT event_code AS code FROM news_events WHERE event_code IS NOT NULL)
+SELECT c.code, CASE WHEN regexp_full_match(c.code, '[A-Za-z0-9]+') THEN coalesce(d.description, '') END AS decoded
+FROM codes c LEFT JOIN dict d ON d.code = c.code
+"""
+
+DECODED_ACTOR_CODES_SQL = """
+WITH """ + _DICTIONARY_CTE + """,
+codes AS (
+  SELECT DISTINCT code FROM (
+    SELECT unnest([actor1_code, actor1_known_group_code, actor1_type1_code,
+                   actor2_code, actor2_known_group_code, actor2_type1_code]) AS code FROM news_events)
+  WHERE code IS NOT NULL),
+chunks AS (
+  SELECT code, i, substr(code, 3 * i + 1, 3) AS chunk
+  FROM codes, range(0, CAST(length(code) / 3 AS BIGINT)) t(i)
+  WHERE length(code) % 3 = 0),
+looked AS (
+  SELECT c.code, c.i, coalesce(d.description, '') AS txt FROM chunks c LEFT JOIN dict d ON d.code = c.chunk)
+SELECT codes.code,
+       CASE WHEN length(codes.code) % 3 = 0
+            THEN coalesce((SELECT string_agg(txt, ' ' ORDER BY i) FROM looked WHERE looked.code = codes.code), '')
+       END AS decoded
+FROM codes
+"""

@@ -112,7 +112,8 @@ def _bronze_rows(df: DataFrame) -> DataFrame:
 def load_lines(lines: DataFrame, bronze_path: str, quarantine_path: str) -> None:
     """Append the valid lines to bronze (stamped, by file date) and the others to quarantine."""
     valid = sinks.stamp(raw_events.parse_valid(lines), "ingestion_timestamp")
-    sinks.overwrite_partitions(valid.repartition("file_date"), bronze_path, ["file_date", "file_name"])
+    layout = ["file_date", "file_name"]
+    sinks.overwrite_partitions(sinks.laid_out_for(valid, layout, "global_event_id"), bronze_path, layout)
     bad = raw_events.quarantine(lines)
     sinks.overwrite_partitions(bad, quarantine_path, ["file_name"])
 
@@ -159,8 +160,44 @@ def daily_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = No
     bronze = existing.unionByName(added.select(*EVENT_COLUMNS)) if set(EVENT_COLUMNS) <= set(added.columns) \
         else existing
     silver = sinks.stamp(layers.silver(bronze, with_counts=False), "transform_timestamp")
-    sinks.overwrite_merging_schema(silver.repartition("day"), f"{state}/silver", ["day"])
+    sinks.overwrite_merging_schema(sinks.laid_out_for(silver, ["day"], "source_url"), f"{state}/silver", ["day"])
     stored_silver = spark.read.parquet(f"{state}/silver").select(*layers.SILVER_COLUMNS)
     gold = sinks.stamp(layers.gold(stored_silver), "transform_timestamp")
-    sinks.overwrite_table(gold.repartition("day"), f"{state}/gold", ["day"])
+    sinks.overwrite_table(sinks.laid_out_for(gold, ["day"], "source_url"), f"{state}/gold", ["day"])
     return spark.read.parquet(f"{state}/gold").select(*layers.GOLD_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the results above.
+LANDED_FILE_DATES_SQL = """
+SELECT object_key,
+       CASE WHEN starts_with(object_key, 'landing/') THEN regexp_extract(object_key, '^landing/([^/]*)', 1) END AS feed,
+       regexp_extract(object_key, '([^/]*)$', 1) AS base_name,
+       CASE WHEN regexp_matches(regexp_extract(object_key, '([^/]*)$', 1), '^[0-9]{8}[.]')
+            THEN try_strptime(substr(regexp_extract(object_key, '([^/]*)$', 1), 1, 8), '%Y%m%d')::DATE END AS file_date
+FROM landed_objects
+"""
+
+HIGH_WATER_MARK_SQL = """
+WITH d AS (""" + LANDED_FILE_DATES_SQL + """)
+SELECT feed, coalesce(max(file_date), DATE '1970-01-01') AS mark FROM d
+WHERE feed IS NOT NULL AND feed <> '' GROUP BY feed
+"""
+
+MISSING_DAYS_SQL = """
+WITH d AS (""" + LANDED_FILE_DATES_SQL + """),
+days AS (SELECT CAST(x AS DATE) AS file_date FROM range(DATE '2023-08-13', DATE '2024-08-14', INTERVAL 1 DAY) t(x))
+SELECT file_date FROM days
+WHERE file_date NOT IN (SELECT file_date FROM d WHERE feed = 'events' AND file_date IS NOT NULL)
+"""
+
+EXTRACT_LINKS_SQL = """
+WITH tags AS (
+  SELECT snapshot_id, unnest(regexp_extract_all(html, '(?i)<a\\s[^>]*>')) AS tag FROM index_pages),
+hrefs AS (
+  SELECT snapshot_id, tag, row_number() OVER () AS ord FROM tags
+  WHERE regexp_matches(tag, '(?i)\\shref\\s*=\\s*("[^"]*"|''[^'']*'')'))
+SELECT snapshot_id, CAST(row_number() OVER (PARTITION BY snapshot_id ORDER BY ord) AS INTEGER) AS pos,
+       coalesce(nullif(regexp_extract(tag, '(?i)\\shref\\s*=\\s*"([^"]*)"', 1), ''),
+                regexp_extract(tag, '(?i)\\shref\\s*=\\s*''([^'']*)''', 1)) AS href
+FROM hrefs
+"""

@@ -78,3 +78,82 @@ def master_table_modes(spark: SparkSession, data_dir: str, out_dir: str | None =
     """One row per URL with modal measures and the rest of its first row, exported as CSV."""
     return _stored_and_exported(spark, dedup.master_table_modes(news_events(spark, data_dir)),
                                 "master_table_modes", out_dir)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the results above.
+URL_VALUE_COUNTS_SQL = """
+SELECT source_url, count(*) AS n FROM news_events WHERE source_url IS NOT NULL GROUP BY source_url
+"""
+
+MOST_REPEATED_URL_SQL = """
+SELECT source_url, count(*) AS n FROM news_events WHERE source_url IS NOT NULL
+GROUP BY source_url ORDER BY n DESC, source_url LIMIT 1
+"""
+
+DISTINCT_CODES_SQL = "SELECT actor1_code, count(*) AS n FROM news_events GROUP BY actor1_code"
+
+MAX_CODE_LENGTH_SQL = "SELECT CAST(coalesce(max(length(actor1_code)), 0) AS INTEGER) AS max_len FROM news_events"
+
+CODE_VALUE_COUNTS_SQL = """
+SELECT actor2_type3_code AS value, count(*) AS n FROM news_events
+WHERE actor2_type3_code IS NOT NULL GROUP BY actor2_type3_code
+"""
+
+DEDUP_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM news_events) AS rows_before,
+       (SELECT count(*) FROM (SELECT DISTINCT source_url FROM news_events)) AS rows_after,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM news_events)) AS distinct_rows
+"""
+
+_MEASURE_STATS_SQL = """
+WITH rows AS ({rows}),
+long AS (
+  SELECT 'goldstein_scale' AS measure, CAST(goldstein_scale AS DOUBLE) AS v FROM rows UNION ALL
+  SELECT 'num_mentions', CAST(num_mentions AS DOUBLE) FROM rows UNION ALL
+  SELECT 'num_sources', CAST(num_sources AS DOUBLE) FROM rows UNION ALL
+  SELECT 'num_articles', CAST(num_articles AS DOUBLE) FROM rows UNION ALL
+  SELECT 'avg_tone', CAST(avg_tone AS DOUBLE) FROM rows)
+SELECT measure, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
+       max(v) AS max
+FROM long GROUP BY measure
+"""
+DESCRIBE_MEASURES_SQL = _MEASURE_STATS_SQL.format(rows="SELECT * FROM news_events")
+TOP_URL_MEASURES_SQL = _MEASURE_STATS_SQL.format(rows="""
+  SELECT * FROM news_events WHERE source_url = (
+    SELECT source_url FROM news_events WHERE source_url IS NOT NULL
+    GROUP BY source_url ORDER BY count(*) DESC, source_url LIMIT 1)""")
+
+MASTER_TABLE_FIRST_SQL = """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_url
+                               ORDER BY substr(file_name, 1, 8), global_event_id, file_name) AS _rn
+  FROM news_events)
+WHERE _rn = 1
+"""
+
+_MODE_SQL = """(SELECT {c} FROM (SELECT source_url AS u, {c}, count(*) AS k FROM news_events
+   WHERE source_url IS NOT NULL AND {c} IS NOT NULL GROUP BY 1, 2) x
+   WHERE x.u = f.source_url ORDER BY k DESC, {c} LIMIT 1) AS {c}"""
+
+MASTER_TABLE_MODES_SQL = """
+WITH f AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_url
+                                 ORDER BY substr(file_name, 1, 8), global_event_id, file_name) AS _rn
+    FROM news_events WHERE source_url IS NOT NULL)
+  WHERE _rn = 1)
+SELECT source_url, """ + ", ".join(_MODE_SQL.format(c=c) for c in
+                                   ["goldstein_scale", "num_mentions", "num_sources", "num_articles", "avg_tone"]) + """,
+  global_event_id, day, month_year, year, fraction_date, actor1_code, actor1_name, actor1_country_code,
+  actor1_known_group_code, actor1_ethnic_code, actor1_religion1_code, actor1_religion2_code, actor1_type1_code,
+  actor1_type2_code, actor1_type3_code, actor2_code, actor2_name, actor2_country_code, actor2_known_group_code,
+  actor2_ethnic_code, actor2_religion1_code, actor2_religion2_code, actor2_type1_code, actor2_type2_code,
+  actor2_type3_code, is_root_event, event_code, event_base_code, event_root_code, quad_class,
+  actor1_geo_type, actor1_geo_full_name, actor1_geo_country_code, actor1_geo_adm1_code, actor1_geo_lat,
+  actor1_geo_long, actor1_geo_feature_id, actor2_geo_type, actor2_geo_full_name, actor2_geo_country_code,
+  actor2_geo_adm1_code, actor2_geo_lat, actor2_geo_long, actor2_geo_feature_id, action_geo_type,
+  action_geo_full_name, action_geo_country_code, action_geo_adm1_code, action_geo_lat, action_geo_long,
+  action_geo_feature_id, date_added, file_name
+FROM f
+"""

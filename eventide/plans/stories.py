@@ -25,7 +25,7 @@ def build_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     path = f"{out_dir or run_dir(spark, 'silver')}/silver"
     silver_df = sinks.stamp(layers.silver(news_events(spark, data_dir)), "transform_timestamp")
-    sinks.overwrite_merging_schema(silver_df.repartition("day"), path, ["day"])
+    sinks.overwrite_merging_schema(sinks.laid_out_for(silver_df, ["day"], "source_url"), path, ["day"])
     return spark.read.parquet(path).select(*layers.SILVER_COLUMNS, "n_rows")
 
 
@@ -36,7 +36,7 @@ def build_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """
     path = f"{out_dir or run_dir(spark, 'gold')}/gold"
     gold_df = sinks.stamp(_gold_from_events(spark, data_dir), "transform_timestamp")
-    sinks.overwrite_table(gold_df.repartition("day"), path, ["day"])
+    sinks.overwrite_table(sinks.laid_out_for(gold_df, ["day"], "source_url"), path, ["day"])
     return spark.read.parquet(path).select(*layers.GOLD_COLUMNS)
 
 
@@ -74,3 +74,81 @@ def top_fraction_per_file(spark: SparkSession, data_dir: str,
     means = ranking.url_means_per_file(news_events(spark, data_dir))
     return ranking.top_fraction_per_file(means, fraction).select(
         "file_date", "source_url", "importance", "rank")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the results above.
+SILVER_SQL = """
+SELECT source_url, day, avg(num_sources) AS avg_num_sources, avg(avg_tone) AS avg_tone,
+       avg(goldstein_scale) AS avg_goldstein_scale, avg(num_articles) AS avg_num_articles,
+       count(*) AS n_rows
+FROM news_events GROUP BY source_url, day
+"""
+
+GOLD_SQL = """
+WITH silver AS (
+  SELECT source_url, day, avg(num_sources) AS avg_num_sources, avg(avg_tone) AS avg_tone,
+         avg(goldstein_scale) AS avg_goldstein_scale, avg(num_articles) AS avg_num_articles
+  FROM news_events GROUP BY source_url, day),
+m AS (SELECT max(avg_num_sources) AS ms, max(abs(avg_tone)) AS mt FROM silver)
+SELECT source_url, day, avg_num_sources, avg_tone, avg_goldstein_scale, avg_num_articles,
+       2 * avg_num_sources / nullif(ms, 0) + abs(avg_tone) / nullif(mt, 0) AS importance
+FROM silver, m
+"""
+
+SCORE_MAXIMA_SQL = """
+WITH silver AS (SELECT avg(num_sources) AS s, avg(avg_tone) AS t FROM news_events GROUP BY source_url, day)
+SELECT CAST(max(s) AS DOUBLE) AS max_sources, CAST(max(abs(t)) AS DOUBLE) AS max_abs_tone FROM silver
+"""
+
+_TOP_STORIES_SQL = """
+WITH silver AS (
+  SELECT source_url, day, avg(num_sources) AS s, avg(avg_tone) AS t FROM news_events GROUP BY source_url, day),
+m AS (SELECT max(s) AS ms, max(abs(t)) AS mt FROM silver),
+gold AS (SELECT source_url, day, 2 * s / nullif(ms, 0) + abs(t) / nullif(mt, 0) AS importance FROM silver, m)
+SELECT CAST(row_number() OVER (ORDER BY importance DESC NULLS LAST, source_url ASC NULLS LAST, day) AS INTEGER)
+         AS rank, source_url, day, importance
+FROM gold WHERE day BETWEEN {lo} AND {hi}
+ORDER BY importance DESC NULLS LAST, source_url ASC NULLS LAST, day LIMIT {k}
+"""
+TOP_STORIES_SQL = _TOP_STORIES_SQL.format(lo=20240715, hi=20240805, k=100)
+YESTERDAY_TOP_STORIES_SQL = _TOP_STORIES_SQL.format(lo=20240806, hi=20240806, k=100)
+
+URL_MEANS_PER_FILE_SQL = """
+SELECT strptime(substr(file_name, 1, 8), '%Y%m%d')::DATE AS file_date, source_url,
+       avg(num_sources) AS avg_num_sources, avg(avg_tone) AS avg_tone,
+       avg(goldstein_scale) AS avg_goldstein_scale, avg(num_articles) AS avg_num_articles,
+       avg(num_mentions) AS avg_num_mentions
+FROM news_events WHERE source_url IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_STORIES_FROM_FILES_SQL = """
+WITH r AS (
+  SELECT strptime(substr(file_name, 1, 8), '%Y%m%d')::DATE AS file_date, source_url, num_sources, avg_tone
+  FROM news_events WHERE source_url IS NOT NULL),
+means AS (
+  SELECT file_date, source_url, avg(num_sources) AS s, avg(avg_tone) AS t FROM r
+  WHERE file_date BETWEEN DATE '2024-08-01' AND DATE '2024-08-06' GROUP BY 1, 2),
+m AS (SELECT max(s) AS ms, max(abs(t)) AS mt FROM means),
+scored AS (SELECT file_date, source_url, 2 * s / nullif(ms, 0) + abs(t) / nullif(mt, 0) AS importance
+           FROM means, m)
+SELECT CAST(row_number() OVER (ORDER BY importance DESC NULLS LAST, source_url, file_date) AS INTEGER) AS rank,
+       file_date, source_url, importance
+FROM scored ORDER BY importance DESC NULLS LAST, source_url, file_date LIMIT 100
+"""
+
+TOP_FRACTION_PER_FILE_SQL = """
+WITH means AS (
+  SELECT strptime(substr(file_name, 1, 8), '%Y%m%d')::DATE AS file_date, source_url,
+         avg(num_sources) AS s, avg(avg_tone) AS t
+  FROM news_events WHERE source_url IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT file_date, max(s) AS ms, max(abs(t)) AS mt, count(*) AS n FROM means GROUP BY file_date),
+scored AS (
+  SELECT means.file_date, source_url, 2 * s / nullif(ms, 0) + abs(t) / nullif(mt, 0) AS importance, n
+  FROM means JOIN m USING (file_date)),
+ranked AS (
+  SELECT file_date, source_url, importance, n,
+         CAST(row_number() OVER (PARTITION BY file_date ORDER BY importance DESC NULLS LAST, source_url)
+              AS INTEGER) AS rank
+  FROM scored)
+SELECT file_date, source_url, importance, rank FROM ranked WHERE rank <= floor(0.15 * n)
+"""

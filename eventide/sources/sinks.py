@@ -11,6 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Session setting: files written per table partition; above 1 a hot partition (one day
+# holding a large share of the rows) is spread over that many write tasks.
+FILES_PER_PARTITION_CONF = "spark.eventide.filesPerPartition"
+
+
+def laid_out_for(df: DataFrame, partition_cols: list[str], spread_key: str | None = None) -> DataFrame:
+    """Rows clustered by the table partition columns before a partitioned write.
+
+    An explicit task count (the session's shuffle partitions) keeps the
+    writers parallel; with ``spark.eventide.filesPerPartition`` > 1 and a
+    ``spread_key``, each table partition is further split by a hash of that
+    key, so one hot partition is written by several tasks.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = int(spark.conf.get(FILES_PER_PARTITION_CONF, "1"))
+    cols = [F.col(c) for c in partition_cols]
+    if spread > 1 and spread_key:
+        cols.append(F.pmod(F.hash(F.col(spread_key)), F.lit(spread)))
+    return df.repartition(n, *cols)
+
+
 def stamp(df: DataFrame, column: str, as_of=None) -> DataFrame:
     """Add an audit timestamp: the current time, or ``as_of`` when given."""
     value = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")

@@ -22,7 +22,7 @@ LINE_SCHEMA = "line_id bigint, line_no int, line string, file_name string"
 
 def land_event_lines(lines: DataFrame, landing_dir: str) -> None:
     """Store raw lines as one folder per daily file (``file_name=<name>``)."""
-    (lines.select("line_id", "line_no", "line", "file_name").repartition("file_name")
+    (sinks.laid_out_for(lines.select("line_id", "line_no", "line", "file_name"), ["file_name"], "line_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_name").parquet(landing_dir))
 

@@ -29,7 +29,7 @@ def build_layers(bronze: DataFrame, state_dir: str) -> None:
     """Full build of silver, maxima and gold from all bronze rows."""
     spark = bronze.sparkSession
     silver = sinks.stamp(layers.silver(bronze, with_counts=False), "transform_timestamp")
-    sinks.overwrite_table(silver.repartition("day"), f"{state_dir}/silver", ["day"])
+    sinks.overwrite_table(sinks.laid_out_for(silver, ["day"], "source_url"), f"{state_dir}/silver", ["day"])
     _rescore(spark, state_dir, touched_days=None)
 
 
@@ -41,10 +41,10 @@ def _rescore(spark: SparkSession, state_dir: str, touched_days: DataFrame | None
     scored = layers.gold(silver, spark.createDataFrame([maxima], "max_sources double, max_abs_tone double"))
     scored = sinks.stamp(scored, "transform_timestamp")
     if moved or touched_days is None:
-        sinks.overwrite_table(scored.repartition("day"), f"{state_dir}/gold", ["day"])
+        sinks.overwrite_table(sinks.laid_out_for(scored, ["day"], "source_url"), f"{state_dir}/gold", ["day"])
     else:
         part = scored.join(touched_days, "day", "left_semi")
-        sinks.overwrite_partitions(part.repartition("day"), f"{state_dir}/gold", ["day"])
+        sinks.overwrite_partitions(sinks.laid_out_for(part, ["day"], "source_url"), f"{state_dir}/gold", ["day"])
     sinks.overwrite_table(spark.createDataFrame([maxima], "max_sources double, max_abs_tone double"),
                           f"{state_dir}/maxima")
 
@@ -59,5 +59,5 @@ def refresh_after(all_bronze: DataFrame, new_rows: DataFrame, state_dir: str) ->
     touched = new_rows.select("day").distinct()
     affected = all_bronze.join(touched, "day", "left_semi")
     silver = sinks.stamp(layers.silver(affected, with_counts=False), "transform_timestamp")
-    sinks.overwrite_partitions(silver.repartition("day"), f"{state_dir}/silver", ["day"])
+    sinks.overwrite_partitions(sinks.laid_out_for(silver, ["day"], "source_url"), f"{state_dir}/silver", ["day"])
     _rescore(spark, state_dir, touched)
