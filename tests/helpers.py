@@ -51,3 +51,22 @@ def assert_same(spark_df, con, sql: str) -> None:
     assert len(s_rows) == len(d_rows)
     diffs = [(a, b) for a, b in zip(s_rows, d_rows) if a != b]
     assert not diffs, diffs[:3]
+
+
+def assert_close_frames(got, want, keys, values, tol=1e-9) -> None:
+    """Same keys on both sides and every value within ``tol`` (relative to magnitude)."""
+    from pyspark.sql import functions as F
+    g = got.select(*keys, *[F.col(v).alias("g_" + v) for v in values])
+    w = want.select(*[F.col(k).alias("w_" + k) for k in keys], *[F.col(v).alias("w_" + v) for v in values])
+    cond = None
+    for k in keys:
+        term = g[k].eqNullSafe(w["w_" + k])
+        cond = term if cond is None else cond & term
+    joined = g.join(w, cond, "full_outer")
+    assert got.count() == want.count() == joined.count()
+    bad = None
+    for v in values:
+        gv, wv = F.col("g_" + v), F.col("w_" + v)
+        off = (gv.isNull() != wv.isNull()) | (F.abs(gv - wv) > F.lit(tol) * F.greatest(F.lit(1.0), F.abs(wv)))
+        bad = off if bad is None else bad | off
+    assert joined.where(F.coalesce(bad, F.lit(False))).count() == 0
