@@ -82,13 +82,18 @@ def topic_word_lists(words: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda s: s["word"]), " ").alias("topic_words"))
 
 
-def assign(model: PipelineModel, tokens: DataFrame, keys: Sequence[str], words: DataFrame,
+def assign(model: PipelineModel | None, tokens: DataFrame, keys: Sequence[str], words: DataFrame,
            k: int = TOPICS) -> DataFrame:
     """(keys, topic_distribution, most_likely_topic, topic_words) for every document.
 
     A document with no vocabulary term gets the uniform mixture (the prior's
-    mean) and a null topic.
+    mean) and a null topic; without a model (an empty vocabulary) so does
+    every document.
     """
+    if model is None:
+        return tokens.select(*keys, F.array_repeat(F.lit(1.0 / k), k).alias("topic_distribution"),
+                             F.lit(None).cast("int").alias("most_likely_topic"),
+                             F.lit(None).cast("string").alias("topic_words"))
     scored = model.transform(tokens)
     dist = vector_to_array("topic_distribution")
     known = F.size(F.filter(vector_to_array("features"), lambda v: v > 0)) > 0

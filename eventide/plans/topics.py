@@ -30,8 +30,15 @@ def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.term_counts(tokens, FILE_KEYS, vocab)
 
 
-def _fit_and_save(spark: SparkSession, tokens: DataFrame, model_dir: str) -> tuple[PipelineModel, DataFrame]:
+WORDS_SCHEMA = "topic int, rank int, word string, weight double"
+
+
+def _fit_and_save(spark: SparkSession, tokens: DataFrame, model_dir: str) -> tuple[PipelineModel | None, DataFrame]:
+    """Fit and save the model and its topic words; no model when the documents hold no term."""
     vocab_list = topics.vocabulary(tokens)
+    if not vocab_list:
+        sinks.overwrite_table(spark.createDataFrame([], WORDS_SCHEMA), f"{model_dir}/topic_words")
+        return None, spark.createDataFrame([], WORDS_SCHEMA)
     model = topics.fit(tokens, FILE_KEYS, vocab_list)
     model.write().overwrite().save(f"{model_dir}/pipeline")
     words = topics.top_words(model, topics.vocabulary_frame(spark, vocab_list))
@@ -67,8 +74,8 @@ def assign_new_documents(spark: SparkSession, data_dir: str, cutoff: date | str
     base = model_dir or run_dir(spark, "topics")
     cut = F.lit(to_date(cutoff))
     tokens = _described_tokens(spark, data_dir)
-    _fit_and_save(spark, tokens.where(F.col("file_date") <= cut), base)
-    saved = PipelineModel.load(f"{base}/pipeline")
-    words = spark.read.parquet(f"{base}/topic_words")
+    model, _ = _fit_and_save(spark, tokens.where(F.col("file_date") <= cut), base)
+    saved = PipelineModel.load(f"{base}/pipeline") if model is not None else None
+    words = spark.read.schema(WORDS_SCHEMA).parquet(f"{base}/topic_words")
     labelled = topics.assign(saved, tokens.where(F.col("file_date") > cut), FILE_KEYS, words)
     return labelled.select(*FILE_KEYS, "most_likely_topic", "topic_words")
