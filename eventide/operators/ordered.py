@@ -18,14 +18,6 @@ from pyspark.sql import functions as F
 from eventide.session import materialize
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def rank_in_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                    rank_col: str = "rank", size_col: str | None = None) -> DataFrame:
     """Add the 1-based position of each row within its group under ``order``.
@@ -79,7 +71,6 @@ def exact_quantiles(values: DataFrame, group_col: str, value_col: str,
         lo, hi = F.floor(pos), F.ceil(pos)
         hit = (F.col("_r") == lo) | (F.col("_r") == hi)
         needed = hit if needed is None else needed | hit
-        ranked = ranked.withColumn(f"_pos{i}", pos)
         aggs += [F.max(F.when(F.col("_r") == lo, F.col(value_col))).alias(f"_lo{i}"),
                  F.max(F.when(F.col("_r") == hi, F.col(value_col))).alias(f"_hi{i}"),
                  F.max(pos - lo).alias(f"_f{i}")]

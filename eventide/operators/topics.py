@@ -50,7 +50,8 @@ def vocabulary_frame(spark, vocab: list[str]) -> DataFrame:
 
 
 def fit(tokens: DataFrame, keys: Sequence[str], vocab: list[str], k: int = TOPICS,
-        iterations: int = ITERATIONS, seed: int = SEED, partitions: int | None = None) -> PipelineModel:
+        iterations: int = ITERATIONS, seed: int = SEED, partitions: int | None = None,
+        subsampling_rate: float = 0.05) -> PipelineModel:
     """Fit vocabulary counts and LDA as one PipelineModel.
 
     The documents are hash-partitioned by key and sorted inside each
@@ -62,7 +63,7 @@ def fit(tokens: DataFrame, keys: Sequence[str], vocab: list[str], k: int = TOPIC
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="features")
     docs = materialize(cv.transform(tokens.repartition(n, *keys).sortWithinPartitions(*keys)))
-    lda = LDA(k=k, maxIter=iterations, seed=seed, featuresCol="features",
+    lda = LDA(k=k, maxIter=iterations, seed=seed, featuresCol="features", subsamplingRate=subsampling_rate,
               topicDistributionCol="topic_distribution").fit(docs)
     return PipelineModel(stages=[cv, lda])
 
