@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import layers, ranking
-from eventide.session import run_dir
+from eventide.session import materialize, run_dir
 from eventide.sources import sinks
 from eventide.sources.tables import news_events
 
@@ -34,7 +34,9 @@ def build_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     Overwrites the gold table partitioned by day.
     """
     path = f"{out_dir or run_dir(spark, 'gold')}/gold"
-    gold_df = sinks.stamp(_gold_from_events(spark, data_dir), "transform_timestamp")
+    # Silver feeds both the maxima and the scores: aggregate the events once.
+    silver_df = materialize(layers.silver(news_events(spark, data_dir), with_counts=False))
+    gold_df = sinks.stamp(layers.gold(silver_df), "transform_timestamp")
     sinks.overwrite_table(sinks.laid_out_for(gold_df, ["day"], "source_url"), path, ["day"])
     return spark.read.parquet(path).select(*layers.GOLD_COLUMNS)
 
