@@ -163,3 +163,24 @@ def category_counts(spark: SparkSession, data_dir: str, start_day: int = 2024071
                     n: int = 10) -> DataFrame:
     """How many digest articles fall in each category, zeros included."""
     return articles.category_counts(news_digest(spark, data_dir, start_day, end_day, n, "All"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the results above.
+PARSE_REPLIES_SQL = r"""
+SELECT reply_id, url,
+  CASE WHEN contains(reply, 'Summary:') THEN nullif(regexp_replace(
+    regexp_extract(reply, '(?s)Summary:(.*?)(?:Summary:|Category:|\z)', 1), '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'),
+    'None') END AS summary,
+  CASE WHEN contains(reply, 'Category:') THEN nullif(nullif(
+    regexp_extract(reply, '(?s)Category:[ \t\r\n\f\v]*([^ \t\r\n\f\v]+)', 1), ''), 'None') END AS category
+FROM model_replies
+"""
+
+FRESH_ENRICHMENTS_SQL = """
+WITH fresh AS (
+  SELECT url, reply_id, row_number() OVER (PARTITION BY url ORDER BY requested_at DESC, reply_id DESC) AS rn
+  FROM model_replies
+  WHERE requested_at BETWEEN TIMESTAMPTZ '2024-08-15 11:00:00+00' AND TIMESTAMPTZ '2024-08-15 12:00:00+00')
+SELECT u.url, f.reply_id IS NOT NULL AS reuse, f.reply_id
+FROM (SELECT DISTINCT url FROM model_replies) u LEFT JOIN (SELECT url, reply_id FROM fresh WHERE rn = 1) f USING (url)
+"""
