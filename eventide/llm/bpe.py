@@ -67,7 +67,7 @@ class PrefixEncoder:
         self.vocab: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.texts = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
-        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.piece_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = byte_letters()
         self.merge_rank: dict[tuple[int, int], int] = {}
@@ -124,8 +124,9 @@ class PrefixEncoder:
         n, fits = len(piece), self._fits
         last: list[int | None] = [None] * (n + 1)  # the last token of each prefix
         sizes = [0] * (n + 1)  # and its length
-        for stop, length, token in self._tokens_ending(piece + WORD_END):
-            if last[stop] is not None:  # it is unique: the others can't fit
+        for at, (length, token) in self.automaton.iter(piece + WORD_END):  # longest first at each end
+            stop = at + 1 if at < n - 1 else n
+            if at == n - 1 or last[stop] is not None:  # tokens of the middle don't end a word; the last token is unique
                 continue
             if length < stop:
                 pair = (last[stop - length], token)
@@ -143,34 +144,26 @@ class PrefixEncoder:
             n -= sizes[n]
         return tuple(ids[::-1])
 
-    def _tokens_ending(self, marked: str) -> Iterator[tuple[int, int, int]]:
-        """(end, length, token) of all tokens in a marked word, longest first at each end.
-
-        Tokens of the middle of words can't end the word.
-        """
-        n = len(marked) - 1
-        for at, (length, token) in self.automaton.iter(marked):
-            if at < n - 1:
-                yield at + 1, length, token
-            elif at == n:
-                yield n, length, token
-
-    def _encode_plain(self, text: str) -> Iterator[int]:
-        text = unicodedata.normalize("NFC", text)
-        text = text.lower() if text.isascii() else "".join(map(str.lower, text))
-        for piece in self.piece_pattern.findall(text):
-            yield from self._pieces[piece if piece.isascii() and piece.isprintable() else
-                                    "".join([self.letters[b] for b in piece.encode("utf-8", "replace")])]
+    def _encode_plain(self, text: str) -> list[int]:
+        if text.isascii():
+            pieces = self.piece_pattern.findall(text.lower())
+        else:
+            pieces = self.piece_pattern.findall("".join(map(str.lower, unicodedata.normalize("NFC", text))))
+        ids: list[int] = []
+        for piece in pieces:
+            if not (piece.isascii() and piece.isprintable()):
+                piece = "".join([self.letters[b] for b in piece.encode("utf-8", "replace")])
+            ids += self._pieces[piece]
+        return ids
 
     def encode_chunk(self, chunk: bytes) -> tuple[int, ...]:
         """Ids of a stretch of text without white space."""
-        ids: list[int] = []
         text = chunk.decode("utf-8", "replace")
-        for part in self.special_pattern.split(text) if self.special_pattern else [text]:
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                ids.extend(self._encode_plain(part))
+        if not any(mark in text for mark in self.special):
+            return tuple(self._encode_plain(text))
+        ids: list[int] = []
+        for part in self.special_pattern.split(text):
+            ids += [self.special[part]] if part in self.special else self._encode_plain(part)
         return tuple(ids)
 
     def encode(self, text: str | None) -> list[int]:
