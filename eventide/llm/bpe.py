@@ -21,13 +21,14 @@ from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KEPT_RESULTS = 600_000
-KEPT_PAIRS = 2_000_000
+KEPT_RESULTS = 250_000
+KEPT_PAIRS = 1_000_000
 WORD_END = "\0"  # stands for the word-end mark; control bytes have other letters
 BASE_RANK = -1
 NEVER = 1 << 60
@@ -201,8 +202,12 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str | None = None, text_c
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = encoder_of(shared.value)
         for texts in batches:
-            ids = [encoder.encode(text) for text in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(x) for x in ids]})
+            ids, decoded = [], []
+            for text in texts:
+                own = encoder.encode(text)
+                decoded.append(encoder.decode(own))
+                ids.append(np.array(own, dtype=np.int32))  # half the memory of a list
+            yield pd.DataFrame({"ids": ids, "decoded": decoded})
 
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in (ids_col, decoded_col)]
     return (docs.select(*rest, encode(F.col(text_col)).alias("_encoded"))

@@ -26,7 +26,7 @@ from eventide.session import materialize, run_dir
 
 MAGIC = b"WVMX0001"
 BLOCK = 512  # bits between two running counts
-KEPT_CHUNKS = 600_000
+KEPT_CHUNKS = 250_000
 
 
 class WaveletMatrix:
