@@ -21,14 +21,15 @@ from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KEPT_RESULTS = 250_000
 KEPT_PAIRS = 1_000_000
+ROWS_AT_ONCE = 256
 WORD_END = "\0"  # stands for the word-end mark; control bytes have other letters
 BASE_RANK = -1
 NEVER = 1 << 60
@@ -190,25 +191,26 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
 
 def encoded_documents(docs: DataFrame, tokenizer_path: str | None = None, text_col: str = "text",
                       ids_col: str = "token_ids", decoded_col: str = "decoded") -> DataFrame:
-    """``docs`` with the token ids of every whole text and the text decoded from them.
+    """``docs`` with the token ids of every whole text, and the text decoded from them, in place of the text.
 
     Null and empty texts give no ids and an empty decoded text.  Columns with
     the two new names are replaced; all others pass unchanged.
     """
     with open(tokenizer_path or tokenizer_file(), encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())  # one vocabulary file
+    passed = [c for c in docs.columns if c not in (text_col, ids_col, decoded_col)]
+    kept = docs.select(*[F.col(f"`{c}`") for c in passed], F.col(text_col).alias(ids_col))
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
-        for texts in batches:
-            ids, decoded = [], []
-            for text in texts:
-                own = encoder.encode(text)
-                decoded.append(encoder.decode(own))
-                ids.append(np.array(own, dtype=np.int32))  # half the memory of a list
-            yield pd.DataFrame({"ids": ids, "decoded": decoded})
-
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (ids_col, decoded_col)]
-    return (docs.select(*rest, encode(F.col(text_col)).alias("_encoded"))
-            .select(*rest, F.col("_encoded.ids").alias(ids_col), F.col("_encoded.decoded").alias(decoded_col)))
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids = [encoder.encode(text) for text in part.column(len(passed)).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], pa.array(ids, pa.list_(pa.int32())), pa.array(map(encoder.decode, ids), pa.string())],
+                    names=[*passed, ids_col, decoded_col])
+
+    schema = T.StructType([*kept.schema.fields[:-1], T.StructField(ids_col, T.ArrayType(T.IntegerType())),
+                           T.StructField(decoded_col, T.StringType())])
+    return kept.mapInArrow(encode, schema)

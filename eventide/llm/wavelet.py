@@ -10,9 +10,11 @@ position, and where its k-th occurrence is.
 from __future__ import annotations
 
 import json
+import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,8 @@ from eventide.session import materialize, run_dir
 
 MAGIC = b"WVMX0001"
 BLOCK = 512  # bits between two running counts
-KEPT_CHUNKS = 250_000
+KEPT_CHUNKS = 500_000
+GROUP_TEXTS = 64
 
 
 class WaveletMatrix:
@@ -43,6 +46,7 @@ class WaveletMatrix:
         bits = max(1, int(ids.max()).bit_length()) if len(ids) else 1
         padded = -(-max(1, len(ids)) // BLOCK) * (BLOCK // 8)
         planes = np.zeros((bits, padded), dtype=np.uint8)
+        ids = ids.astype(np.uint16) if bits <= 16 else ids
         for row in range(bits):
             bit = (ids >> (bits - 1 - row)) & 1 != 0
             planes[row, :-(-len(ids) // 8)] = np.packbits(bit)
@@ -123,24 +127,50 @@ def read_shard(content: bytes) -> tuple[list, np.ndarray, WaveletMatrix]:
     return json.loads(zlib.decompress(content[48:at])), sizes, WaveletMatrix(planes, length)
 
 
-class ChunkEncoder(dict):
-    """Token ids of stretches without white space, encoded by the tokenizers library when first seen."""
+class ChunkEncoder:
+    """Encodes texts with the tokenizers library, each stretch without white space once.
+
+    Ids of stretches are kept in two generations: when the newer is full it
+    replaces the older, and what is used again moves to the newer.
+    """
 
     def __init__(self, content: str):
-        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def encode(self, text: str | None) -> np.ndarray:
-        chunks = (text or "").encode("utf-8", "replace").split()
-        new = list({c for c in chunks if c not in self})
-        if len(self) + len(new) > KEPT_CHUNKS:
-            self.clear()
-            new = list(set(chunks))
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)):
-            self[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.__getitem__, chunks)), dtype="<u4")
+        self.newer: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _learn(self, chunks: set[bytes]) -> None:
+        if len(self.newer) + len(chunks) > KEPT_CHUNKS:
+            self.newer, self.older = {}, self.newer
+        unknown = []
+        for chunk in chunks:
+            ids = self.older.get(chunk)
+            if ids is None:
+                unknown.append(chunk)
+            else:
+                self.newer[chunk] = ids
+        found = self.tokenizer.encode([c.decode("utf-8", "replace") for c in unknown], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4").tobytes()
+        at = 0
+        for chunk, n in zip(unknown, np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(unknown)).tolist()):
+            self.newer[chunk] = ids[at:at + 4 * n]
+            at += 4 * n
+
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text.  Texts are taken in groups, to call the library seldom."""
+        for at in range(0, len(texts), GROUP_TEXTS):
+            group = [(text or "").encode("utf-8", "replace").split() for text in texts[at:at + GROUP_TEXTS]]
+            chunks = set(chain.from_iterable(group))
+            new = chunks.difference(self.newer)
+            if len(self.newer) + len(new) > KEPT_CHUNKS:
+                new = chunks  # the newer generation is about to become the older
+            if new:
+                self._learn(new)
+            for own in group:
+                yield np.frombuffer(b"".join(map(self.newer.__getitem__, own)), dtype="<u4")
 
 
 _encoders: dict[str, ChunkEncoder] = {}
@@ -175,7 +205,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
         end = np.array([end_id], dtype="<u4")
         for batch in batches:
             names.extend(None if pd.isna(x) else int(x) for x in batch["_id"])
-            ids.extend(np.concatenate([encoder.encode(text), end]) for text in batch["_text"])
+            ids.extend(np.concatenate([own, end]) for own in encoder.encode(batch["_text"].tolist()))
         if names:
             shard = TaskContext.get().partitionId()
             sizes = np.array([len(x) for x in ids])
