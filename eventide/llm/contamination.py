@@ -51,8 +51,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, max_changed: in
     if items.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:  # else both sides are shuffled by seed
         items = F.broadcast(items)
     texts = docs.select(F.col(id_col).alias("_doc"), token_hashes(F.col(text_col)).alias("_ours"))
-    own = F.slice("_ours", F.col("at"), span)
-    changed = F.aggregate(F.zip_with(own, "_span", lambda a, b: (a != b).cast("int")), F.lit(0), lambda n, x: n + x)
+    # no lambda here: the join then stays compiled, and the token array is not copied for every span
+    changed = sum(((F.get("_ours", F.col("at") - 1 + k) != F.get("_span", F.lit(k))).cast("int") for k in range(span)), F.lit(0))
     return (seeds(texts, "_ours", masks, span).join(items, "seed")
             .select("_doc", "_item", "at", changed.alias("changed"))
             .where(F.col("changed") <= max_changed)

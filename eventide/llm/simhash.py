@@ -63,6 +63,10 @@ def fingerprinted(docs: DataFrame, width: int, id_col: str = "doc_id", text_col:
 
 def tile_links(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all values of a tile which hang together, as stars: centre and member numbers."""
+    if len(values) <= 16:  # one small block, mostly without any link
+        near = np.bitwise_count(values[:, None] ^ values[None, :]) <= radius
+        if near.sum() == len(values):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
     order = np.argsort(np.bitwise_count(values), kind="stable")
     ordered = values[order]
     ones = np.bitwise_count(ordered).astype(np.int64)
@@ -96,12 +100,25 @@ def linked_fingerprints(values: DataFrame, radius: int, tile_rows: int = TILE_RO
              .withColumn("own", own).withColumn("other", others)
              .select("fingerprint", "stretch", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = rows["fingerprint"].to_numpy()
-        a, b = tile_links(found.view(np.uint64), radius)
-        return pd.DataFrame({"a": found[a], "b": found[b]})
+    # most tiles are small, so a task gets many of them at once
+    shares = max(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-values.count() // tile_rows))
 
-    return tiles.groupBy("stretch", "value", "low", "high").applyInPandas(compare, "a long, b long")
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("tile", kind="stable")
+        found, tile = rows["fingerprint"].to_numpy(), rows["tile"].to_numpy()
+        edges = np.flatnonzero(np.diff(tile)) + 1
+        stars = []
+        for first, last in zip([0, *edges], [*edges, len(tile)]):
+            if last - first > 1:
+                a, b = tile_links(found[first:last].view(np.uint64), radius)
+                if len(a):
+                    stars.append((found[first + a], found[first + b]))
+        return pd.DataFrame({"a": np.concatenate([a for a, _ in stars]) if stars else np.empty(0, np.int64),
+                             "b": np.concatenate([b for _, b in stars]) if stars else np.empty(0, np.int64)})
+
+    tile = F.xxhash64("stretch", "value", "low", "high")  # two tiles under one number are compared as one
+    return (tiles.select("fingerprint", tile.alias("tile")).withColumn("share", F.pmod("tile", F.lit(shares)))
+            .groupBy("share").applyInPandas(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4, id_col: str = "doc_id",

@@ -28,7 +28,7 @@ from eventide.session import materialize, run_dir
 
 MAGIC = b"WVMX0001"
 BLOCK = 512  # bits between two running counts
-KEPT_CHUNKS = 500_000
+KEPT_CHUNKS = 1_000_000
 GROUP_TEXTS = 64
 
 
