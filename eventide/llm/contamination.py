@@ -22,14 +22,19 @@ BROADCAST_ROWS = 200_000
 
 def token_hashes(text: str | Column) -> Column:
     """One hash per token: letters, marks and digits in lower case, without anything else in the word."""
+    text = F.coalesce(text, F.lit(""))  # never null, so no filter needs the tokens before they are made
     bare = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}\s]+", "")
-    return F.transform(F.filter(F.split(bare, r"\s+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+    return F.transform(F.array_remove(F.split(bare, r"\s+"), ""), lambda w: F.xxhash64(w))
 
 
 def seeds(table: DataFrame, tokens: str, masks: Sequence[Sequence[int]], span: int) -> DataFrame:
-    """``table`` with one row per span and mask: ``at`` (from 1) and ``seed``.  Shorter texts have none."""
+    """``table`` with one row per span and mask: ``at`` (from 1) and ``seed``.
+
+    A shorter text keeps one row without a place, whose seed no whole span has.
+    An inner explode would add a filter that cuts every text into tokens again.
+    """
     starts = F.when(F.size(tokens) >= span, F.sequence(F.lit(1), F.size(tokens) - span + 1))
-    placed = table.select("*", F.explode(starts).alias("at"))
+    placed = table.select("*", F.explode_outer(starts).alias("at"))
     hashed = [F.xxhash64(F.lit(i), *[F.get(tokens, F.col("at") - 1 + p) for p in mask]) for i, mask in enumerate(masks)]
     return placed.select("*", F.explode(F.array(*hashed)).alias("seed"))
 
