@@ -16,7 +16,7 @@ from eventide.functions.text import NON_WS, UNICODE
 from eventide.schema import ACTOR_CODE_COLUMNS, DESCRIPTION_CODE_COLUMNS
 
 # An event code is looked up whole only when it is made of letters and digits.
-EVENT_CODE_PATTERN = r"^[\p{L}\p{N}]+$"
+EVENT_CODE_PATTERN = r"^[\p{L}\p{N}]+\z"
 # Actor codes are read three characters at a time.
 ACTOR_CHUNK = 3
 

@@ -48,7 +48,7 @@ def rank_in_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
         term = sorted_rows[c].eqNullSafe(o["_o_" + c])
         cond = term if cond is None else cond & term
     joined = sorted_rows.join(o, cond, "inner")
-    out = joined.withColumn(rank_col, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int"))
+    out = joined.withColumn(rank_col, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("long"))
     if size_col:
         out = out.withColumn(size_col, F.col("_size").cast("long"))
     return out.drop("_part", "_seq", "_before", "_first", "_size", *["_o_" + c for c in keys])

@@ -148,4 +148,4 @@ def top_fraction_per_file(means: DataFrame, fraction: float = TOP_FRACTION) -> D
                             [F.col("importance").desc_nulls_last(), F.col("source_url").asc_nulls_last()],
                             rank_col="rank", size_col="_n")
     keep = F.floor(F.lit(float(fraction)) * F.col("_n"))
-    return ranked.where(F.col("rank") <= keep).drop("_n")
+    return ranked.where(F.col("rank") <= keep).withColumn("rank", F.col("rank").cast("int")).drop("_n")

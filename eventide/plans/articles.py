@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventide.operators import articles, layers, ranking
 from eventide.session import run_dir
 from eventide.sources import sinks
-from eventide.sources.tables import news_events, read_table
+from eventide.sources.tables import news_events, read_table, stored_or_empty
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,16 +130,19 @@ def enrich_candidates(spark: SparkSession, candidates: DataFrame, replies: DataF
     """
     wanted = candidates.where(articles.not_blocked(F.col("source_url"))).select(
         F.col("source_url").alias("url")).distinct()
-    fresh = articles.fresh_enrichments(replies.join(wanted, "url", "left_semi"), as_of)
+    store = f"{store_dir}/model_replies"
+    schema = "reply_id bigint, url string, requested_at timestamp, reply string"
+    known = replies.select("reply_id", "url", "requested_at", "reply").unionByName(stored_or_empty(spark, store, schema))
+    fresh = articles.fresh_enrichments(known.join(wanted, "url", "left_semi"), as_of)
     stale = wanted.join(fresh.where("reuse"), "url", "left_anti")
     bodies = articles.extract_bodies(articles.latest_successful_pages(pages).join(stale, "url", "left_semi")
                                      .join(pages.select("page_id", "fetched_at", "http_status"), "page_id"))
     new = articles.call_model(articles.build_prompts(bodies), model).where(F.col("reply").isNotNull())
-    sinks.append_table(new.select(F.monotonically_increasing_id().alias("reply_id"), "url", "requested_at", "reply"),
-                       f"{store_dir}/model_replies")
-    stored = spark.read.parquet(f"{store_dir}/model_replies")
-    offset = F.lit(1 << 62)
-    return replies.unionByName(stored.withColumn("reply_id", F.col("reply_id") + offset))
+    # ids stay above all known ones, so a later reply has the larger id
+    last = known.agg(F.coalesce(F.max("reply_id"), F.lit(0))).first()[0]
+    sinks.append_table(new.select((F.monotonically_increasing_id() + last + 1).alias("reply_id"), "url", "requested_at", "reply"),
+                       store)
+    return replies.select("reply_id", "url", "requested_at", "reply").unionByName(stored_or_empty(spark, store, schema))
 
 
 def news_digest(spark: SparkSession, data_dir: str, start_day: int = 20240715, end_day: int = 20240805,

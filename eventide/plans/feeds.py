@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import layers
-from eventide.schema import EVENT_COLUMNS
-from eventide.session import run_dir
+from eventide.schema import EVENT_COLUMNS, bronze_struct
+from eventide.session import materialize, run_dir
 from eventide.sources import archives, landing, raw_events, sinks
-from eventide.sources.tables import news_events, read_table
+from eventide.sources.tables import news_events, read_table, stored_or_empty
 
 BRONZE_COLUMNS = EVENT_COLUMNS + ["file_name", "file_date"]
 
@@ -119,7 +118,7 @@ def load_lines(lines: DataFrame, bronze_path: str, quarantine_path: str) -> None
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).withColumn("file_date", F.col("file_date").cast("date")).select(*BRONZE_COLUMNS)
+    return stored_or_empty(spark, path, bronze_struct()).select(*BRONZE_COLUMNS)
 
 
 def bulk_load_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -129,36 +128,27 @@ def bulk_load_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return read_bronze(spark, f"{base}/bronze")
 
 
-def _stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def daily_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The daily job: archives newer than the landed mark are loaded into bronze, then
     silver and gold are rebuilt with importance.
 
     ``state_dir`` keeps this job's landing records, bronze additions,
     quarantine, silver and gold; running again with the same state adds
-    nothing.
+    nothing.  An archive is recorded as landed only once its lines are loaded,
+    so content that arrives after its index entry is loaded by a later run.
     """
     state = state_dir or run_dir(spark, "daily_refresh")
-    landed_path = f"{state}/landed_objects"
-    listing = _listing(spark, data_dir).select("object_key")
-    listing = listing.unionByName(_stored_or_empty(spark, landed_path, "object_key string"))
-    marks = landing.high_water_mark(listing)
-    fresh = archives.new_archives(_index(spark, data_dir), marks).where(F.col("feed") == "events")
-    lines = read_table(spark, data_dir, "event_files").join(
-        fresh.select(F.col("landing_name").alias("file_name")), "file_name", "left_semi")
+    landed_path = f"{state}/landed_files"
+    marks = landing.high_water_mark(_listing(spark, data_dir).select("object_key"))
+    fresh = (archives.new_archives(_index(spark, data_dir), marks).where(F.col("feed") == "events")
+             .select(F.col("landing_name").alias("file_name")).distinct()
+             .join(stored_or_empty(spark, landed_path, "file_name string"), "file_name", "left_anti"))
+    lines = read_table(spark, data_dir, "event_files").join(materialize(fresh), "file_name", "left_semi")
+    arrived = materialize(lines.select("file_name").distinct())
     load_lines(lines, f"{state}/bronze", f"{state}/quarantine")
-    (fresh.select(F.concat(F.lit("landing/events/"), F.col("landing_name")).alias("object_key"))
-     .write.mode("append").parquet(landed_path))
-    added = _stored_or_empty(spark, f"{state}/bronze", "file_name string")
-    existing = news_events(spark, data_dir).select(*EVENT_COLUMNS)
-    bronze = existing.unionByName(added.select(*EVENT_COLUMNS)) if set(EVENT_COLUMNS) <= set(added.columns) \
-        else existing
+    sinks.append_table(arrived, landed_path)
+    bronze = (news_events(spark, data_dir).select(*EVENT_COLUMNS)
+              .unionByName(read_bronze(spark, f"{state}/bronze").select(*EVENT_COLUMNS)))
     silver = sinks.stamp(layers.silver(bronze, with_counts=False), "transform_timestamp")
     sinks.overwrite_merging_schema(sinks.laid_out_for(silver, ["day"], "source_url"), f"{state}/silver", ["day"])
     stored_silver = spark.read.parquet(f"{state}/silver").select(*layers.SILVER_COLUMNS)

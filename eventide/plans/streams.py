@@ -11,18 +11,12 @@ from eventide.functions.dates import leading_file_date
 from eventide.operators import layers
 from eventide.plans.feeds import BRONZE_COLUMNS, read_bronze
 from eventide.schema import EVENT_COLUMNS
-from eventide.session import run_dir
-from eventide.sources import raw_events
-from eventide.sources.tables import news_events, read_table
+from eventide.session import materialize, run_dir
+from eventide.sources import raw_events, sinks
+from eventide.sources.tables import news_events, path_exists, read_table, stored_or_empty
 from eventide.streaming import ingest, live_silver as live, refresh
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _existing_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     events = news_events(spark, data_dir)
     return events.select(*EVENT_COLUMNS, "file_name", leading_file_date(F.col("file_name")).alias("file_date"))
@@ -38,18 +32,12 @@ def incremental_ingest(spark: SparkSession, data_dir: str, state_dir: str | None
     """
     state = state_dir or run_dir(spark, "incremental_ingest")
     landing_dir = f"{state}/landing"
-    if not _path_exists(spark, landing_dir):
+    if not path_exists(spark, landing_dir):
         ingest.land_event_lines(read_table(spark, data_dir, "event_files"), landing_dir)
     existing = _existing_bronze(spark, data_dir)
     ingest.run_ingest(spark, landing_dir, state, known_names=existing.select("file_name"),
                       files_per_batch=files_per_batch)
-    result = existing
-    if _path_exists(spark, f"{state}/bronze/_SUCCESS") or _path_exists(spark, f"{state}/bronze"):
-        try:
-            result = existing.unionByName(read_bronze(spark, f"{state}/bronze"))
-        except Exception:
-            result = existing
-    return result.select(*BRONZE_COLUMNS)
+    return existing.unionByName(read_bronze(spark, f"{state}/bronze")).select(*BRONZE_COLUMNS)
 
 
 def live_silver(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -73,14 +61,22 @@ def new_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_layers(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Silver and gold brought up to date after new event files arrive.
 
-    Layers are first built from the loaded events; then only the event days
-    touched by the new files are re-aggregated and gold is rescored (in full
-    when a maximum moved).  The result equals a full rebuild.
+    Layers are first built from the loaded events.  The state keeps the names
+    of the daily files that silver has absorbed; later only the event days
+    touched by files that it lacks are re-aggregated, wherever those files came
+    from, and gold is rescored (in full when a maximum moved).  The result
+    equals a full rebuild.
     """
     state = state_dir or run_dir(spark, "refresh_layers")
+    absorbed = f"{state}/absorbed_files"
     existing = _existing_bronze(spark, data_dir)
-    if not _path_exists(spark, f"{state}/gold"):
+    if not path_exists(spark, f"{absorbed}/_SUCCESS"):
         refresh.build_layers(existing, state)
-    new_rows = new_event_rows(spark, data_dir)
-    refresh.refresh_after(existing.unionByName(new_rows), new_rows, state)
+        sinks.append_table(existing.select("file_name").distinct(), absorbed)
+    bronze = existing.unionByName(new_event_rows(spark, data_dir))
+    new_rows = bronze.join(stored_or_empty(spark, absorbed, "file_name string").distinct(), "file_name", "left_anti")
+    names = materialize(new_rows.select("file_name").distinct())
+    if not names.isEmpty():
+        refresh.refresh_after(bronze, new_rows, state)
+        sinks.append_table(names, absorbed)  # last: a run that fails before is repeated in full
     return spark.read.parquet(f"{state}/gold").select(*layers.GOLD_COLUMNS)

@@ -14,8 +14,8 @@ from eventide.functions.dates import leading_file_date
 from eventide.schema import EVENT_FIELDS, REQUIRED_FIELDS
 
 FIELD_COUNT = len(EVENT_FIELDS)
-INTEGER = r"^-?[0-9]+$"
-DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER = r"^-?[0-9]+\z"
+DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _fields(line: Column) -> Column:

@@ -6,10 +6,11 @@ never written over a folder that the same plan reads.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.sources.tables import path_exists
+
 
 # Session setting: files written per table partition; above 1 a hot partition (one day
 # holding a large share of the rows) is spread over that many write tasks.
@@ -40,10 +41,7 @@ def stamp(df: DataFrame, column: str, as_of=None) -> DataFrame:
 
 
 def existing_schema(spark, path: str):
-    try:
-        return spark.read.parquet(path).schema
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path).schema if path_exists(spark, path) else None
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

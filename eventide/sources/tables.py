@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,6 +11,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any store that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def stored_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table stored at ``path``, or no rows if nothing is stored there yet.
+
+    The schema is given, so a table that was written without rows reads as empty.
+    """
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def news_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded events (bronze as stored)."""
     return read_table(spark, data_dir, "news_events")

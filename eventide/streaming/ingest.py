@@ -1,21 +1,21 @@
 """Stream landed daily event files into bronze, each file exactly once.
 
 The landing area holds one folder per daily file.  A file stream with a
-checkpoint remembers which files it has taken; each micro-batch drops daily
-files bronze already holds (by exact file name, using a small registry of
-loaded names), appends the valid lines with a dynamic overwrite of their
-(file_date, file_name) partitions, and quarantines the rest.  Replaying a
+checkpoint remembers which parts it has taken, so a daily file may arrive in
+any number of parts and batches.  Each micro-batch drops the daily files that
+bronze held before the stream began (by exact file name), writes the valid
+lines to partitions of its own number and quarantines the rest.  Replaying a
 batch after a failure rewrites the same partitions, so restarts never
-duplicate rows.
+duplicate or lose rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.sources import raw_events, sinks
+from eventide.sources.tables import path_exists
 
 LINE_SCHEMA = "line_id bigint, line_no int, line string, file_name string"
 
@@ -27,42 +27,34 @@ def land_event_lines(lines: DataFrame, landing_dir: str) -> None:
      .partitionBy("file_name").parquet(landing_dir))
 
 
-def loaded_names(spark: SparkSession, registry: str) -> DataFrame:
-    try:
-        return spark.read.parquet(registry).select("file_name")
-    except AnalysisException:
-        return spark.createDataFrame([], "file_name string")
-
-
-def ingest_batch(batch: DataFrame, batch_id: int, bronze: str, quarantine: str, registry: str) -> None:
-    """Load one micro-batch of raw lines: only daily files not yet in bronze."""
-    spark = batch.sparkSession
-    new_lines = batch.join(loaded_names(spark, registry), "file_name", "left_anti")
-    valid = sinks.stamp(raw_events.parse_valid(new_lines), "ingestion_timestamp")
-    sinks.overwrite_partitions(valid, bronze, ["file_date", "file_name"])
-    sinks.overwrite_partitions(raw_events.quarantine(new_lines), quarantine, ["file_name"])
-    taken = new_lines.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id))
-    sinks.overwrite_partitions(taken, registry, ["batch_id"])
+def ingest_batch(batch: DataFrame, batch_id: int, bronze: str, quarantine: str, known: str) -> None:
+    """Load one micro-batch of raw lines, without the daily files listed in ``known``."""
+    new_lines = batch.join(batch.sparkSession.read.parquet(known), "file_name", "left_anti")
+    number = F.lit(batch_id)
+    valid = sinks.stamp(raw_events.parse_valid(new_lines), "ingestion_timestamp").withColumn("batch_id", number)
+    sinks.overwrite_partitions(valid, bronze, ["batch_id", "file_date", "file_name"])
+    sinks.overwrite_partitions(raw_events.quarantine(new_lines).withColumn("batch_id", number), quarantine,
+                               ["batch_id", "file_name"])
 
 
 def run_ingest(spark: SparkSession, landing_dir: str, state_dir: str, known_names: DataFrame | None = None,
                files_per_batch: int | None = None) -> None:
     """Process every landed file not yet taken, then stop (``availableNow``).
 
-    ``known_names`` (file_name) seeds the registry with the daily files bronze
-    held before this stream existed; it is read once, not per batch.
+    ``known_names`` (file_name) lists the daily files bronze held before this
+    stream existed; it is stored on the first run and used from then on.
     """
-    registry = f"{state_dir}/loaded_files"
-    if known_names is not None and loaded_names(spark, registry).limit(1).count() == 0:
-        sinks.overwrite_partitions(known_names.select("file_name").distinct().withColumn("batch_id", F.lit(-1)),
-                                   registry, ["batch_id"])
+    known = f"{state_dir}/known_files"
+    if not path_exists(spark, f"{known}/_SUCCESS"):
+        names = spark.createDataFrame([], "file_name string") if known_names is None else known_names
+        sinks.overwrite_table(names.select("file_name").distinct(), known)
     reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing_dir)
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: ingest_batch(df, bid, f"{state_dir}/bronze",
-                                                        f"{state_dir}/quarantine", registry))
+                                                        f"{state_dir}/quarantine", known))
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True)
              .start())

@@ -10,18 +10,11 @@ the result equals a full rebuild whatever the order or batching of files.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import layers
 from eventide.sources import sinks
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from eventide.sources.tables import stored_or_empty
 
 
 def build_layers(bronze: DataFrame, state_dir: str) -> None:
@@ -35,8 +28,8 @@ def build_layers(bronze: DataFrame, state_dir: str) -> None:
 def _rescore(spark: SparkSession, state_dir: str, touched_days: DataFrame | None) -> None:
     silver = spark.read.parquet(f"{state_dir}/silver").select(*layers.SILVER_COLUMNS)
     maxima = layers.score_maxima(silver).collect()[0]
-    old = _read(spark, f"{state_dir}/maxima")
-    moved = old is None or tuple(old.collect()[0]) != (maxima["max_sources"], maxima["max_abs_tone"])
+    old = stored_or_empty(spark, f"{state_dir}/maxima", "max_sources double, max_abs_tone double").first()
+    moved = old is None or tuple(old) != (maxima["max_sources"], maxima["max_abs_tone"])
     scored = layers.gold(silver, spark.createDataFrame([maxima], "max_sources double, max_abs_tone double"))
     scored = sinks.stamp(scored, "transform_timestamp")
     if moved or touched_days is None:
