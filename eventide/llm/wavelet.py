@@ -139,9 +139,21 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        spec = json.loads(content)
+        self.lowers = "Lowercase" in json.dumps(spec["normalizer"])
+        self.marks = [token["content"].lower().encode() for token in spec["added_tokens"]]
         self.newer: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    def _chunks(self, text: str | None) -> list[bytes]:
+        """The stretches of a text, A-Z in lower case if the tokenizer lowers letters anyway.
+
+        Special tokens are looked up before that, so texts with one stay as they are.
+        """
+        raw = (text or "").encode("utf-8", "replace")
+        low = raw.lower() if self.lowers else raw
+        return (raw if any(mark in low for mark in self.marks) else low).split()
+
     def _learn(self, chunks: set[bytes]) -> None:
         if len(self.newer) + len(chunks) > KEPT_CHUNKS:
             self.newer, self.older = {}, self.newer
@@ -162,7 +174,7 @@ class ChunkEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text.  Texts are taken in groups, to call the library seldom."""
         for at in range(0, len(texts), GROUP_TEXTS):
-            group = [(text or "").encode("utf-8", "replace").split() for text in texts[at:at + GROUP_TEXTS]]
+            group = list(map(self._chunks, texts[at:at + GROUP_TEXTS]))
             chunks = set(chain.from_iterable(group))
             new = chunks.difference(self.newer)
             if len(self.newer) + len(new) > KEPT_CHUNKS:

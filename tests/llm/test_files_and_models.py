@@ -20,7 +20,7 @@ def odd_texts():
     rng = random.Random(2)
     letters = "aaeehiilloottssnnrr bcdfgmpuwy'<|>endoftext0123ÄöüßéΣσİıﬁ你好\u0301\u00a0\u2009\u200b\x00\x1c\x85\n\t🙂!!..-"
     made = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
-    return [None, "", " ", "a" * 3000, "<|endoftext|>x <|startoftext|><|endoftext|>", *made, "word " * 20_000]
+    return [None, "", " ", "a" * 3000, "<|endoftext|>x <|startoftext|><|endoftext|>", "THE <|ENDOFTEXT|>", *made, "word " * 20_000]
 
 
 def test_encoding_equals_the_library(spark, odd_texts):
