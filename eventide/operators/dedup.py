@@ -7,9 +7,10 @@ anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.dates import leading_file_date
 from eventide.schema import EVENT_COLUMNS, EVENT_TYPES, MEASURES
 
 _ORDER = ["_o_file_day", "_o_event", "_o_file_name"]
@@ -60,3 +61,15 @@ def master_table_modes(events: DataFrame) -> DataFrame:
     other = [c for c in EVENT_COLUMNS + ["file_name"] if c not in MEASURES and c != "source_url"]
     # A URL missing from ``modes`` has only null measures.
     return firsts.join(modes, "source_url", "left").select("source_url", *MEASURES, *other)
+
+
+def repaired_events(events: DataFrame) -> DataFrame:
+    """One row per event id, for files that were loaded twice or under two names.
+
+    The row of the latest file date stays (names without a date come before all
+    dates), then that of the smallest file name.  Each task first keeps its own
+    best row of an event, so an event loaded many times is not gathered in one task.
+    """
+    order = [leading_file_date(F.col("file_name")).desc_nulls_last(), F.col("file_name")]
+    place = F.row_number().over(Window.partitionBy("global_event_id").orderBy(*order))
+    return events.withColumn("_place", place).where("_place = 1").drop("_place")

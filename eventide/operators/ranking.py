@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.dates import leading_file_date, to_date, to_day_int
+from eventide.functions.dates import day_int, leading_file_date, to_date, to_day_int
 from eventide.operators.layers import importance
 from eventide.operators.ordered import rank_in_groups
 
@@ -15,6 +15,8 @@ from eventide.operators.ordered import rank_in_groups
 MAX_RANGE_DAYS = 32
 # Hour (UTC) from which yesterday's stories are released.
 RELEASE_HOUR_UTC = 10
+# First day that readers may ask for.
+FIRST_DAY = "2023-08-13"
 # Candidates fetched per digest request.
 CANDIDATES = 100
 
@@ -75,6 +77,45 @@ def yesterday_top_stories(gold_df: DataFrame, as_of: datetime, k: int = CANDIDAT
     return top_stories(gold_df, rng[0], rng[1], k)
 
 
+def served_ranges(requests: DataFrame, max_days: int = MAX_RANGE_DAYS, release_hour: int = RELEASE_HOUR_UTC,
+                  first_day: str = FIRST_DAY) -> DataFrame:
+    """(request_id, first, last): the days that each request may read; refused requests have no row.
+
+    'yesterday' is released from ``release_hour`` UTC.  'dates' needs a whole
+    range that begins on ``first_day`` or later, lies in the past and has at
+    most ``max_days`` days.
+    """
+    seconds = F.unix_seconds("requested_at")  # UTC, whatever the session's time zone
+    today = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    released = (F.col("choice") == "yesterday") & (F.floor(seconds / 3600) % 24 >= release_hour)
+    allowed = ((F.col("choice") == "dates") & (F.col("start_date") >= F.lit(first_day).cast("date"))
+               & (F.col("start_date") <= F.col("end_date")) & (F.col("end_date") < today)
+               & (F.date_diff("end_date", "start_date") < max_days))
+    first = F.when(released, F.date_sub(today, 1)).when(allowed, F.col("start_date"))
+    last = F.when(released, F.date_sub(today, 1)).when(allowed, F.col("end_date"))
+    return requests.select("request_id", day_int(first).alias("first"), day_int(last).alias("last")).where("first is not null")
+
+
+def served_stories(gold_df: DataFrame, requests: DataFrame, k: int = CANDIDATES) -> DataFrame:
+    """The k most important stories for each request: request_id, rank, source_url, day, importance.
+
+    The best k of a range are among the best k of its days, so gold is cut to
+    those first, before anything is shuffled.  Each distinct range is ranked once.
+    """
+    order = importance_order(["source_url", "day"])
+    best = (gold_df.withColumn("_n", F.row_number().over(Window.partitionBy("day").orderBy(*order))).where(F.col("_n") <= k)
+            .select("source_url", "day", "importance", F.floor(F.col("day") / 100).cast("int").alias("month")))
+    ranges = served_ranges(requests)
+    month_start = lambda day: F.to_date(F.floor(F.col(day) / 100).cast("string"), "yyyyMM")
+    months = F.transform(F.sequence(month_start("first"), month_start("last"), F.expr("interval 1 month")),
+                         lambda d: F.date_format(d, "yyyyMM").cast("int"))
+    spans = ranges.select("first", "last").distinct().select("first", "last", F.explode(months).alias("month"))
+    place = F.row_number().over(Window.partitionBy("first", "last").orderBy(*order))
+    answers = (spans.join(best, "month").where(F.col("day").between(F.col("first"), F.col("last")))
+               .withColumn("rank", place).where(F.col("rank") <= k))
+    return ranges.join(answers, ["first", "last"]).select("request_id", "rank", "source_url", "day", "importance")
+
+
 def with_file_date(events: DataFrame) -> DataFrame:
     """Add ``file_date``: the yyyyMMdd that begins ``file_name``; spellings of one day agree."""
     return events.withColumn("file_date", leading_file_date(F.col("file_name")))

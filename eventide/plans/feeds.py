@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import layers
+from eventide.operators import layers, reports
 from eventide.schema import EVENT_COLUMNS, bronze_struct
 from eventide.session import materialize, run_dir
 from eventide.sources import archives, landing, raw_events, sinks
@@ -52,48 +56,65 @@ def new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.new_archives(_index(spark, data_dir), landing.high_water_mark(_listing(spark, data_dir)))
 
 
+def archive_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every archive download, and whether its content is the one landed."""
+    return archives.fetch_log(read_table(spark, data_dir, "archive_files"))
+
+
+def land_archives(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """The raw lines of all downloaded archives, landed by feed and file date.
+
+    Pass the same ``landing_dir`` again to land later downloads beside earlier ones.
+    """
+    return archives.land_archives(read_table(spark, data_dir, "archive_files"), landing_dir or run_dir(spark, "landing"))
+
+
+def story_reported_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers of people reported killed, wounded and so on for each article, from the knowledge-graph count feed."""
+    fetches = read_table(spark, data_dir, "archive_files").where(archives.feed_of(F.col("url")) == "gkgcounts")
+    lines = archives.land_archives(fetches, run_dir(spark, "count_reports"))
+    return reports.story_reported_counts(lines.where("feed = 'gkgcounts'"), news_events(spark, data_dir))
+
+
 def backfill_archives(spark: SparkSession, data_dir: str, start="2024-08-01", end="2024-08-13",
                       fetcher=None, out_dir: str | None = None) -> DataFrame:
     """Every daily archive of the newest index pages within a file-date range, landed by feed and date.
 
-    With a ``fetcher`` (url -> (status, zip bytes)) each archive is
-    downloaded, expanded and landed.  Without one, archives already expanded
-    into the stored event line table are landed from there.
+    With a ``fetcher`` (url -> (status, zip bytes)) each archive is downloaded
+    first, and the downloads are stored.  Without one, archives downloaded
+    before are landed.  Failed and damaged downloads stay in the fetch log.
     """
     listing = archives.archives_in_range(_index(spark, data_dir), start, end)
-    root = f"{out_dir or run_dir(spark, 'backfill')}/landing"
+    base = out_dir or run_dir(spark, "backfill")
     if fetcher is not None:
-        fetched = download_archives(listing, fetcher)
-        lines = archives.unzip_members(fetched.where(F.col("content").isNotNull()))
+        path = f"{base}/downloads-{uuid.uuid4().hex}"
+        download_archives(listing.select("url").distinct(), fetcher).write.parquet(path)
+        fetches = spark.read.parquet(path)
     else:
-        stored = read_table(spark, data_dir, "event_files").select(
-            F.col("file_name").alias("landing_name"), "line")
-        lines = listing.join(stored, "landing_name")
-    archives.land_lines(lines.select("feed", "file_date", "line"), root)
+        fetches = read_table(spark, data_dir, "archive_files").join(listing, "url", "left_semi")
+    archives.land_archives(fetches, f"{base}/landing")
     return listing
 
 
-def download_archives(listing: DataFrame, fetcher) -> DataFrame:
-    """Download each archive URL: the listing plus (http_status, content, status)."""
-    import pandas as pd
+def download_archives(urls: DataFrame, fetcher) -> DataFrame:
+    """Download each URL: (archive_id, url, volume, fetched_at, http_status, content).
 
-    def run(batches):
+    A failed request gives a row without status and content.  Each archive is
+    handed on as soon as it has arrived, so a task holds one at a time.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes, bodies, states = [], [], []
-            for url in batch["url"]:
+            for archive_id, url in zip(batch["archive_id"], batch["url"]):
                 try:
                     code, body = fetcher(url)
-                    codes.append(code)
-                    bodies.append(body if code == 200 else None)
-                    states.append("ok" if code == 200 else "http_error")
-                except Exception as exc:  # a failed download is a result row, not a task failure
-                    codes.append(None)
-                    bodies.append(None)
-                    states.append(f"request_failed: {type(exc).__name__}")
-            yield batch.assign(http_status=pd.array(codes, dtype="Int32"), content=bodies, status=states)
-
-    base = listing.schema.simpleString()[len("struct<"):-1]
-    return listing.repartition("url").mapInPandas(run, f"{base}, http_status int, content binary, status string")
+                except Exception:  # a failed download is a result row, not a task failure
+                    code, body = None, None
+                yield pd.DataFrame({"archive_id": [archive_id], "url": [url], "volume": [1],
+                                    "fetched_at": [pd.Timestamp.now(tz="UTC")],
+                                    "http_status": pd.array([code], dtype="Int32"), "content": [body]})
+
+    return (urls.select(F.xxhash64("url").alias("archive_id"), "url").repartition("url").mapInPandas(
+        run, "archive_id bigint, url string, volume int, fetched_at timestamp, http_status int, content binary"))
 
 
 def quarantine_event_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -74,6 +74,27 @@ def master_table_first(spark: SparkSession, data_dir: str, out_dir: str | None =
                                 "master_table_first", out_dir)
 
 
+def master_table_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The first event row per URL, exported as comma-separated files and read back from them."""
+    base = out_dir or run_dir(spark, "master_table_reload")
+    table = dedup.master_table_first(news_events(spark, data_dir))
+    sinks.export_csv(table, f"{base}/master_table_csv")
+    return sinks.read_csv(spark, f"{base}/master_table_csv", table.schema)
+
+
+def repair_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The event table with each event once, written beside the damaged one."""
+    path = f"{out_dir or run_dir(spark, 'repair')}/news_events"
+    events = news_events(spark, data_dir)
+    sinks.overwrite_table(dedup.repaired_events(events), path)
+    return spark.read.schema(events.schema).parquet(path)
+
+
+def country_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume, conflict share and tone of the news on each country, and those of the trailing week."""
+    return profile.country_trends(dedup.repaired_events(news_events(spark, data_dir)))
+
+
 def master_table_modes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per URL with modal measures and the rest of its first row, exported as CSV."""
     return _stored_and_exported(spark, dedup.master_table_modes(news_events(spark, data_dir)),
@@ -157,3 +178,23 @@ SELECT source_url, """ + ", ".join(_MODE_SQL.format(c=c) for c in
   action_geo_feature_id, date_added, file_name
 FROM f
 """
+
+REPAIR_BRONZE_SQL = """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY global_event_id
+    ORDER BY try_strptime(substr(file_name, 1, 8), '%Y%m%d') DESC NULLS LAST, file_name) AS _rn FROM news_events)
+WHERE _rn = 1
+"""
+
+COUNTRY_TRENDS_SQL = """
+WITH e AS (
+  SELECT action_geo_country_code AS country, day, try_strptime(CAST(day AS VARCHAR), '%Y%m%d')::DATE AS d, quad_class, avg_tone
+  FROM (""" + REPAIR_BRONZE_SQL + """) WHERE action_geo_country_code IS NOT NULL),
+daily AS (
+  SELECT country, day, d, count(*) AS n, avg(CASE WHEN quad_class IN (3, 4) THEN 1.0 WHEN quad_class IS NOT NULL THEN 0.0 END) AS share,
+         avg(avg_tone) AS tone FROM e WHERE d IS NOT NULL GROUP BY ALL)
+SELECT country, day, n AS n_events, share AS conflict_share, tone AS avg_tone,
+       (SELECT count(*) FROM e WHERE e.country = daily.country AND e.d BETWEEN daily.d - 6 AND daily.d) AS n_events_7d,
+       (SELECT avg(avg_tone) FROM e WHERE e.country = daily.country AND e.d BETWEEN daily.d - 6 AND daily.d) AS avg_tone_7d
+FROM daily
+"""

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.operators import layers, ranking
 from eventide.session import materialize, run_dir
 from eventide.sources import sinks
-from eventide.sources.tables import news_events
+from eventide.sources.tables import news_events, read_table
 
 
-def _gold_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _gold(spark: SparkSession, data_dir: str, gold_dir: str | None) -> DataFrame:
+    """The gold table stored in ``gold_dir``, or gold worked out from the events without one."""
+    if gold_dir:
+        return spark.read.parquet(gold_dir)
     return layers.gold(layers.silver(news_events(spark, data_dir), with_counts=False))
 
 
@@ -47,15 +50,18 @@ def score_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_stories(spark: SparkSession, data_dir: str, start_day: int = 20240715, end_day: int = 20240805,
-                k: int = ranking.CANDIDATES) -> DataFrame:
-    """The k most important stories whose event day lies in the range (both ends included)."""
-    return ranking.top_stories(_gold_from_events(spark, data_dir), start_day, end_day, k)
+                k: int = ranking.CANDIDATES, gold_dir: str | None = None) -> DataFrame:
+    """The k most important stories whose event day lies in the range (both ends included).
+
+    With ``gold_dir`` only the days asked for are read, from the gold table stored there.
+    """
+    return ranking.top_stories(_gold(spark, data_dir, gold_dir), start_day, end_day, k)
 
 
 def yesterday_top_stories(spark: SparkSession, data_dir: str,
-                          as_of: datetime = datetime(2024, 8, 7, 12, 0)) -> DataFrame:
+                          as_of: datetime = datetime(2024, 8, 7, 12, 0), gold_dir: str | None = None) -> DataFrame:
     """Stories served for 'yesterday' at clock time ``as_of`` (UTC): none before 10:00."""
-    return ranking.yesterday_top_stories(_gold_from_events(spark, data_dir), as_of)
+    return ranking.yesterday_top_stories(_gold(spark, data_dir, gold_dir), as_of)
 
 
 def top_stories_from_files(spark: SparkSession, data_dir: str, start="2024-08-01", end="2024-08-06",
@@ -64,6 +70,15 @@ def top_stories_from_files(spark: SparkSession, data_dir: str, start="2024-08-01
     return ranking.top_stories_from_files(news_events(spark, data_dir), start, end, k)
 
 
+def served_stories(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """The top stories for every logged request, read from gold stored by day.
+
+    ``gold_dir`` names a gold table stored before; without it, gold is built and stored first.
+    """
+    gold = spark.read.parquet(gold_dir) if gold_dir else build_gold(spark, data_dir)
+    return ranking.served_stories(gold, read_table(spark, data_dir, "story_requests"))
+
+
 def url_means_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean measures of each article URL within each daily file."""
     return ranking.url_means_per_file(news_events(spark, data_dir))
@@ -114,6 +129,26 @@ ORDER BY importance DESC NULLS LAST, source_url ASC NULLS LAST, day LIMIT {k}
 TOP_STORIES_SQL = _TOP_STORIES_SQL.format(lo=20240715, hi=20240805, k=100)
 YESTERDAY_TOP_STORIES_SQL = _TOP_STORIES_SQL.format(lo=20240806, hi=20240806, k=100)
 
+SERVED_STORIES_SQL = """
+WITH silver AS (
+  SELECT source_url, day, avg(num_sources) AS s, avg(avg_tone) AS t FROM news_events GROUP BY source_url, day),
+m AS (SELECT max(s) AS ms, max(abs(t)) AS mt FROM silver),
+gold AS (SELECT source_url, day, 2 * s / nullif(ms, 0) + abs(t) / nullif(mt, 0) AS importance FROM silver, m),
+asked AS (SELECT *, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS today, hour(requested_at AT TIME ZONE 'UTC') AS h
+          FROM story_requests),
+ranges AS (
+  SELECT request_id, today - 1 AS a, today - 1 AS b FROM asked WHERE choice = 'yesterday' AND h >= 10
+  UNION ALL
+  SELECT request_id, start_date, end_date FROM asked
+  WHERE choice = 'dates' AND start_date >= DATE '2023-08-13' AND start_date <= end_date AND end_date < today
+    AND end_date - start_date <= 31),
+ranked AS (
+  SELECT request_id, source_url, day, importance, CAST(row_number() OVER (
+           PARTITION BY request_id ORDER BY importance DESC NULLS LAST, source_url ASC NULLS LAST, day) AS INTEGER) AS rank
+  FROM ranges JOIN gold ON day BETWEEN CAST(strftime(a, '%Y%m%d') AS INTEGER) AND CAST(strftime(b, '%Y%m%d') AS INTEGER))
+SELECT request_id, rank, source_url, day, importance FROM ranked WHERE rank <= 100
+"""
+
 URL_MEANS_PER_FILE_SQL = """
 SELECT strptime(substr(file_name, 1, 8), '%Y%m%d')::DATE AS file_date, source_url,
        avg(num_sources) AS avg_num_sources, avg(avg_tone) AS avg_tone,

@@ -6,8 +6,11 @@ never written over a folder that the same plan reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventide.sources.tables import path_exists
 
@@ -81,10 +84,26 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Export as comma-separated files with a header (a folder of parts)."""
+# Quotes are doubled inside quoted text, and white space is part of the text.
+CSV_FORM = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+            "lineSep": "\n"}
+
+
+def export_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Export as comma-separated files with a header (a folder of parts).
+
+    A null is an empty field and an empty string is ``""``.  Text may hold line
+    breaks, so a file is read back by one task; ``rows_per_file`` bounds its size.
+    """
     flat = df
     for field in df.schema.fields:
         if field.dataType.typeName() == "array":
             flat = flat.withColumn(field.name, F.to_json(F.col(field.name)))
-    flat.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    flat.write.mode("overwrite").options(**CSV_FORM, maxRecordsPerFile=rows_per_file).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read comma-separated files with a header, as ``export_csv`` writes them, with the given types."""
+    # empty fields are read as this mark and then as null; no text can hold it by chance
+    mark = uuid.uuid4().hex
+    return spark.read.schema(schema).options(**CSV_FORM, multiLine=True, nullValue=mark, mode="FAILFAST").csv(path)
