@@ -61,20 +61,29 @@ def exact_quantiles(values: DataFrame, group_col: str, value_col: str,
     Quantile p of n sorted values v1..vn is the linear interpolation at
     position 1 + p*(n-1).  Returns one row per group with columns ``q<i>``
     in the order of ``probs``.
+
+    Equal values are counted first, so only distinct values are sorted and a
+    value that most rows share costs no more than any other.
     """
-    ranked = rank_in_groups(values.where(F.col(value_col).isNotNull()), [group_col],
-                            [F.col(value_col).asc()], rank_col="_r", size_col="_n")
-    needed = None
+    counts = values.where(F.col(value_col).isNotNull()).groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    # The sort partition must be the same for both consumers below, so the sorted counts are stored once.
+    ordered = materialize(counts.orderBy(group_col, value_col).withColumn("_part", F.spark_partition_id()))
+    by_group = Window.partitionBy(group_col)
+    before = by_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ordered.groupBy("_part", group_col).agg(F.sum("_c").alias("_t"))
+               .select(F.col("_part").alias("_p"), F.col(group_col).alias("_g"), F.sum("_t").over(by_group).alias("_n"),
+                       F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_before")))
+    running = F.sum("_c").over(Window.partitionBy("_part", group_col).orderBy(value_col)
+                               .rowsBetween(Window.unboundedPreceding, 0))
+    placed = (ordered.withColumn("_running", running)
+              .join(offsets, (F.col("_part") == F.col("_p")) & F.col(group_col).eqNullSafe(F.col("_g")))
+              .withColumn("_last", F.col("_before") + F.col("_running")))
     aggs = []
     for i, p in enumerate(probs):
         pos = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        hit = (F.col("_r") == lo) | (F.col("_r") == hi)
-        needed = hit if needed is None else needed | hit
-        aggs += [F.max(F.when(F.col("_r") == lo, F.col(value_col))).alias(f"_lo{i}"),
-                 F.max(F.when(F.col("_r") == hi, F.col(value_col))).alias(f"_hi{i}"),
-                 F.max(pos - lo).alias(f"_f{i}")]
-    picked = ranked.where(needed).groupBy(group_col).agg(*aggs)
+        at = lambda place: F.max(F.when((F.col("_last") - F.col("_c") < place) & (place <= F.col("_last")), F.col(value_col)))
+        aggs += [at(F.floor(pos)).alias(f"_lo{i}"), at(F.ceil(pos)).alias(f"_hi{i}"), F.max(pos - F.floor(pos)).alias(f"_f{i}")]
+    picked = placed.groupBy(group_col).agg(*aggs)
     return picked.select(group_col, *[
         (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
         for i in range(len(probs))])

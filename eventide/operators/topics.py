@@ -68,6 +68,18 @@ def fit(tokens: DataFrame, keys: Sequence[str], vocab: list[str], k: int = TOPIC
     return PipelineModel(stages=[cv, lda])
 
 
+def fit_best(tokens: DataFrame, keys: Sequence[str], vocab: list[str], k: int = TOPICS, iterations: int = 40,
+             seeds: Sequence[int] = (7, 8, 9)) -> PipelineModel:
+    """The likeliest of several models that start from different seeds.
+
+    A single start can end with two themes in one topic; which one did is told
+    by the likelihood, without any labels.  Each step reads half the documents.
+    """
+    fitted = [fit(tokens, keys, vocab, k, iterations, seed, subsampling_rate=0.5) for seed in seeds]
+    docs = materialize(fitted[0].stages[0].transform(tokens))
+    return max(fitted, key=lambda model: model.stages[-1].logLikelihood(docs))
+
+
 def top_words(model: PipelineModel, vocab: DataFrame, words: int = WORDS_PER_TOPIC) -> DataFrame:
     """(topic, rank, word, weight): each topic's heaviest terms, rank 1 first."""
     described = model.stages[-1].describeTopics(words)

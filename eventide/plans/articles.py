@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import articles, layers, ranking
-from eventide.session import run_dir
+from eventide.session import materialize, run_dir
 from eventide.sources import sinks
 from eventide.sources.tables import news_events, read_table, stored_or_empty
 
@@ -120,13 +120,13 @@ def _candidates(spark: SparkSession, data_dir: str, start_day: int, end_day: int
 
 
 def enrich_candidates(spark: SparkSession, candidates: DataFrame, replies: DataFrame, pages: DataFrame,
-                      model, as_of: datetime, store_dir: str) -> DataFrame:
+                      model, as_of: datetime, store_dir: str, template: str = articles.PROMPT_TEMPLATE) -> DataFrame:
     """Bring the candidates' model results up to date and return all replies to judge them by.
 
     Blocked URLs are dropped before anything is fetched or sent to the model;
     a URL with a reply younger than the lifetime reuses it (rejections too);
     the rest are summarised from their stored page and the new replies are
-    appended to the reply store with their request time.
+    appended to the reply store, with ``as_of`` as their time.
     """
     wanted = candidates.where(articles.not_blocked(F.col("source_url"))).select(
         F.col("source_url").alias("url")).distinct()
@@ -137,11 +137,11 @@ def enrich_candidates(spark: SparkSession, candidates: DataFrame, replies: DataF
     stale = wanted.join(fresh.where("reuse"), "url", "left_anti")
     bodies = articles.extract_bodies(articles.latest_successful_pages(pages).join(stale, "url", "left_semi")
                                      .join(pages.select("page_id", "fetched_at", "http_status"), "page_id"))
-    new = articles.call_model(articles.build_prompts(bodies), model).where(F.col("reply").isNotNull())
+    new = articles.call_model(articles.build_prompts(bodies, template=template), model).where(F.col("reply").isNotNull())
     # ids stay above all known ones, so a later reply has the larger id
     last = known.agg(F.coalesce(F.max("reply_id"), F.lit(0))).first()[0]
-    sinks.append_table(new.select((F.monotonically_increasing_id() + last + 1).alias("reply_id"), "url", "requested_at", "reply"),
-                       store)
+    sinks.append_table(new.select((F.monotonically_increasing_id() + last + 1).alias("reply_id"), "url",
+                                  articles.instant(as_of).alias("requested_at"), "reply"), store)
     return replies.select("reply_id", "url", "requested_at", "reply").unionByName(stored_or_empty(spark, store, schema))
 
 
@@ -162,6 +162,27 @@ def news_digest(spark: SparkSession, data_dir: str, start_day: int = 20240715, e
     return articles.news_digest(candidates, articles.valid_articles(replies, pages), n, category)
 
 
+def outline_model(text: str) -> str:
+    """Stands in for a summarising model where none is given: the text's first 80 characters, and a category by its length."""
+    return f"Summary: {text[:80]}\nCategory: {('Political', 'Economical', 'Social')[len(text) % 3]}"
+
+
+def news_digest_enriched(spark: SparkSession, data_dir: str, start_day: int = 20240715, end_day: int = 20240805,
+                         n: int = 10, category: str = "All", model=outline_model, template: str = "%s",
+                         as_of: datetime = datetime(2024, 8, 15, 6, 30), store_dir: str | None = None) -> DataFrame:
+    """The digest judged by fresh model results only.
+
+    Candidates without a reply of the last hour are sent to the model first;
+    replies are kept in ``store_dir`` for later runs.  Older replies never count.
+    ``template`` makes the model's input from a page's text.
+    """
+    candidates = materialize(_candidates(spark, data_dir, start_day, end_day))
+    pages = _pages(spark, data_dir)
+    replies = enrich_candidates(spark, candidates, _replies(spark, data_dir), pages, model, as_of,
+                                store_dir or run_dir(spark, "enrichment"), template)
+    return articles.news_digest(candidates, articles.valid_articles(articles.fresh_replies(replies, as_of), pages), n, category)
+
+
 def category_counts(spark: SparkSession, data_dir: str, start_day: int = 20240715, end_day: int = 20240805,
                     n: int = 10) -> DataFrame:
     """How many digest articles fall in each category, zeros included."""

@@ -12,7 +12,7 @@ from eventide.functions.dates import to_date
 from eventide.operators import codes as code_ops
 from eventide.operators import topics
 from eventide.plans.codes import FILE_KEYS, described_articles_frame
-from eventide.session import run_dir
+from eventide.session import materialize, run_dir
 from eventide.sources import sinks
 from eventide.sources.tables import news_events, read_table
 
@@ -64,6 +64,16 @@ def topic_assignments(spark: SparkSession, data_dir: str, model_dir: str | None
     return topics.assign(model, tokens, FILE_KEYS, words)
 
 
+def story_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic mixture and most likely topic of every described story; no topic without words."""
+    stories = read_table(spark, data_dir, "story_descriptions")
+    tokens = materialize(topics.tokenized(stories.fillna("", ["description"]), ["story_id"]))
+    vocab = topics.vocabulary(tokens)
+    model = topics.fit_best(tokens.where(F.size("tokens") > 0), ["story_id"], vocab) if vocab else None
+    words = spark.createDataFrame([], WORDS_SCHEMA)  # the words of the topics are not asked for
+    return topics.assign(model, tokens, ["story_id"], words).select("story_id", "topic_distribution", "most_likely_topic")
+
+
 def assign_new_documents(spark: SparkSession, data_dir: str, cutoff: date | str = "2024-06-30",
                          model_dir: str | None = None) -> DataFrame:
     """Label stories of files after ``cutoff`` with topics learned on files up to it.
