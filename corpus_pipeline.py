@@ -24,24 +24,23 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, width=4, radius=4)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """Keep one document of each group of near copies, that with the smallest id."""
+    return simhash.without_near_duplicates(docs.select(*COLUMNS), width=4, radius=4)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur elsewhere; a document left without words goes."""
-    cut = passages.without_repeated_passages(docs, width=35).where("n_removed > 0").select(
-        "doc_id", F.col("kept_text").alias("_kept"))
-    text = F.coalesce("_kept", "text")
-    return (docs.join(cut, "doc_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)})
-            .where("_kept is null or _kept <> ''").select(*COLUMNS))
+    judged = passages.without_repeated_passages(docs, width=35, passed=COLUMNS[1:])
+    cut = F.col("n_removed") > 0
+    length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+    return (judged.where(~cut | (F.col("kept_text") != ""))
+            .select("doc_id", F.when(cut, F.col("kept_text")).otherwise(F.col("text")).alias("text"), "lang", "source",
+                    F.when(cut, length).otherwise(F.col("n_chars")).alias("n_chars")))
 
 
 def benchmark_overlaps(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return contamination.without_benchmark(docs, read_table(spark, data_dir, "benchmark")).select(*COLUMNS)
+    return contamination.without_benchmark(docs.select(*COLUMNS), read_table(spark, data_dir, "benchmark"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

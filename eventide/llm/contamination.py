@@ -65,7 +65,12 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, max_changed: in
             .agg((F.min("at") - 1).alias("first_token"), F.count_distinct("at").alias("spans"), F.min("changed").alias("changed")))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without those that share a passage with the benchmark.  Rows without an id stay."""
-    found = contaminated_passages(docs, benchmark, id_col=id_col, **options).select(id_col).distinct()
-    return docs.join(found, id_col, "left_anti")
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the rows whose text shares a passage with the benchmark.
+
+    Texts are judged, not ids: rows without an id are judged like all others, and
+    a clean text stays where another row has its id.
+    """
+    texts = docs.select(F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("_text"))
+    found = contaminated_passages(texts, benchmark, id_col="_hash", text_col="_text", **options).select("_hash").distinct()
+    return docs.join(found, F.xxhash64(docs[text_col]) == found["_hash"], "left_anti")

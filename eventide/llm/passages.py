@@ -20,12 +20,13 @@ stays the same at any size, and no part of it is broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.llm.words import MULTIPLIERS, WordHashes, covered, scrambled, window_hashes
 
@@ -135,9 +136,11 @@ def merged_windows(rows: pa.Table) -> pa.Table:
 
 
 def without_repeated_passages(docs: DataFrame, width: int = 35, chunk_bytes: int = 12 << 20,
-                              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                              id_col: str = "doc_id", text_col: str = "text", passed: Sequence[str] = ()) -> DataFrame:
     """Per document: id, ``n_words``, ``n_removed`` and ``kept_text``, the other words joined by blanks.
 
+    The columns named by ``passed`` follow unchanged; the text may be one of them.
+
     Windows are judged on the texts as given, whole.  Rows are independent, so
     two rows with the same id are two documents.  Null and empty texts have no
     words and an empty ``kept_text``; texts shorter than a window stay whole.
@@ -146,9 +149,12 @@ def without_repeated_passages(docs: DataFrame, width: int = 35, chunk_bytes: int
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     chunks = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // chunk_bytes))
     slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // chunk_bytes))
-    id_type = docs.schema[id_col].dataType.simpleString()
+    inner = {c: "text" if c == text_col else f"passed_{i}" for i, c in enumerate(passed)}  # names free of clashes
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                        F.pmod(F.xxhash64(id_col, F.octet_length(text_col)), F.lit(chunks)).cast("int").alias("chunk"))
+                        F.pmod(F.xxhash64(id_col, F.octet_length(text_col)), F.lit(chunks)).cast("int").alias("chunk"),
+                        *[F.col(c).alias(name) for c, name in inner.items() if c != text_col])
+    result = T.StructType([texts.schema["id"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
+                           T.StructField("kept_text", T.StringType()), *[texts.schema[name] for name in inner.values()]])
 
     def sketch(rows: pa.Table) -> pa.Table:
         found, twice, _ = ChunkWindows(rows["text"], width).cells(slices)
@@ -172,12 +178,13 @@ def without_repeated_passages(docs: DataFrame, width: int = 35, chunk_bytes: int
             removed.append(int(own.sum()))
             kept.append(b" ".join([w for w, out in zip(words, own.tolist()) if not out] if removed[-1] else words).decode())
         return pa.table({"id": rows["id"], "n_words": windows.sizes, "n_removed": pa.array(removed, pa.int64()),
-                         "kept_text": pa.array(kept, pa.string())})
+                         "kept_text": pa.array(kept, pa.string())} | {name: rows[name] for name in inner.values()})
 
     by_chunk = texts.groupBy("chunk")
     hit = by_chunk.applyInArrow(sketch, LIST_TYPE).groupBy("slice").applyInArrow(merged_sketch, ANSWER_TYPE)
     grouped = (by_chunk.cogroup(hit.groupBy("chunk")).applyInArrow(suspect, LIST_TYPE)
                .groupBy("slice").applyInArrow(merged_windows, ANSWER_TYPE))
     return (by_chunk.cogroup(hit.unionByName(grouped).groupBy("chunk"))
-            .applyInArrow(remove, f"id {id_type}, n_words long, n_removed long, kept_text string")
-            .withColumnRenamed("id", id_col))
+            .applyInArrow(remove, result)
+            .select(F.col("id").alias(id_col), "n_words", "n_removed", "kept_text",
+                    *[F.col(name).alias(c) for c, name in inner.items()]))

@@ -141,3 +141,20 @@ def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4, id_col: st
              .select(F.col("fingerprint").alias("_print"), F.coalesce("least", "first").alias("component_id")))
     return (prints.join(named, F.col("fingerprint") == F.col("_print"))
             .select(id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4, id_col: str = "doc_id",
+                            text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that with the smallest id, null coming last.
+
+    Rows are told apart by id and text, so different texts under one id are
+    judged each on its own.
+    """
+    row = F.xxhash64(id_col, text_col)
+    texts = docs.select(row.alias("_row"), F.col(text_col).alias("_text"))
+    groups = near_duplicates(texts, width, radius, "_row", "_text").select("_row", "component_id").distinct()
+    ids = docs.select(row.alias("_row"), F.col(id_col).alias("_id")).distinct()
+    first = F.min(F.struct(F.col("_id").isNull().alias("last"), "_id", "_row"))
+    chosen = ids.join(groups, "_row").groupBy("component_id").agg(first["_row"].alias("_row")).select("_row")
+    whole = docs.select(F.struct("*").alias("_doc"), row.alias("_row"))
+    return whole.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select("_doc.*")
