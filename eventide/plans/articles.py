@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import articles, layers, ranking
+from eventide.operators import articles, categories, layers, ranking
 from eventide.session import materialize, run_dir
 from eventide.sources import sinks
 from eventide.sources.tables import news_events, read_table, stored_or_empty
@@ -59,39 +58,18 @@ def valid_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.valid_articles(_replies(spark, data_dir), _pages(spark, data_dir))
 
 
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
-# Keywords of the offline stand-in classifier, per category.
-_OFFLINE_KEYWORDS = {
-    "Political": ("vote", "election", "minister", "council", "court", "ruling", "treaty", "police", "border"),
-    "Economical": ("market", "prices", "rates", "trade", "budget", "factory", "contracts", "energy"),
-}
-
-
-def offline_model(prompt: str) -> str:
-    """A deterministic stand-in for the summarising model, for runs without a model service.
-
-    It echoes the first two sentences of the text as the summary and picks the
-    category whose keywords occur most often (Social when none do).  It
-    exercises the data flow; it says nothing about summary quality.
-    """
-    text = prompt.split("Text:\n", 1)[-1].strip()
-    if not text:
-        return "Summary: None\nCategory: None"
-    summary = " ".join(_SENTENCE_END.split(text)[:2])
-    words = re.findall(r"[a-z]+", text.lower())
-    scores = {c: sum(words.count(k) for k in kws) for c, kws in _OFFLINE_KEYWORDS.items()}
-    best = max(scores, key=lambda c: (scores[c], c))
-    return f"Summary: {summary}\nCategory: {best if scores[best] > 0 else 'Social'}"
-
-
 def summarize_classify(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
-    """Batch model inference giving each usable article a summary and a category.
+    """A summary and a category for each usable article.
 
-    ``model`` maps a prompt to the model's reply text; without one the
-    offline stand-in is used.
+    ``model`` maps a prompt to a model's reply text.  Without one the summary is
+    made of the article's best sentences, and a classifier fitted on the articles
+    with a stored model reply gives the category.
     """
-    prompts = articles.build_prompts(articles.extract_bodies(_pages(spark, data_dir)))
-    return articles.summarize_classify(prompts, model or offline_model)
+    bodies = articles.extract_bodies(_pages(spark, data_dir))
+    if model is not None:
+        return articles.summarize_classify(articles.build_prompts(bodies), model)
+    usable = bodies.where((F.col("status") == "ok") & articles.not_blocked(F.col("url")))
+    return categories.summarized_articles(usable, articles.latest_replies(_replies(spark, data_dir)))
 
 
 def fetch_article_pages(spark: SparkSession, data_dir: str, fetcher=None, partitions: int | None = None) -> DataFrame:

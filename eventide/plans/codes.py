@@ -35,8 +35,11 @@ def decoded_event_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.decode_event_codes(distinct, _dictionary(spark, data_dir))
 
 
-def _file_tokens(events: DataFrame) -> DataFrame:
+def _file_tokens(events: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Code tokens per daily file and URL; only of the pairs in ``wanted``, if given."""
     rows = ranking.with_file_date(events.where(F.col("source_url").isNotNull()))
+    if wanted is not None:
+        rows = rows.join(wanted.select(*FILE_KEYS), FILE_KEYS, "left_semi")
     return codes.code_tokens(rows, FILE_KEYS, [F.col("global_event_id"), F.col("file_name")])
 
 
@@ -56,11 +59,11 @@ def described_articles_frame(events: DataFrame, dictionary: DataFrame,
                              fraction: float = ranking.TOP_FRACTION) -> DataFrame:
     """The decoded top fraction of every daily file.
 
-    Ranking comes first and decoding afterwards, so only the kept stories'
-    code lists are joined to the dictionary.
+    Ranking comes first: events of other stories go before their codes are
+    cut into tokens.
     """
     top = ranking.top_fraction_per_file(ranking.url_means_per_file(events), fraction)
-    kept = _file_tokens(events).join(top.select(*FILE_KEYS), FILE_KEYS, "left_semi")
+    kept = _file_tokens(events, top)
     arrays = codes.code_arrays(kept, FILE_KEYS)
     desc = codes.descriptions(kept, FILE_KEYS, dictionary)
     return (top.join(arrays, FILE_KEYS, "left").join(desc, FILE_KEYS, "left")
