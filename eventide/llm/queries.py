@@ -42,8 +42,9 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, by stated rules or else by rules mined from them."""
-    return url_rules.judged_urls(read_table(spark, data_dir, "pages"), HOST_RULES)
+    """Whether each page's URL is allowed, by stated rules or else by rules mined from labelled documents."""
+    pages = read_table(spark, data_dir, "pages")
+    return url_rules.judged_urls(pages, HOST_RULES, url_rules.labelled_urls(pages, read_table(spark, data_dir, "labels")))
 
 
 def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,19 +49,36 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, words), lambda x: ~x.rlike(r"^.:\d*$")))
 
 
-def mined_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9,
+def labelled_urls(pages: DataFrame, labels: DataFrame, url_col: str = "url", id_col: str = "doc_id") -> DataFrame:
+    """``url`` and ``verdict`` of the pages that show a labelled document.
+
+    A page's path ends in the number of its document, as ``/en/17.html``.  A
+    document of low quality or a toxic one is to be blocked.  It is allowed only
+    if both labels are there and find no fault.
+    """
+    fault = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    verdicts = (labels.select(F.col(id_col).cast("string").alias("_number"), F.when(fault, BLOCK).when(~fault, ALLOW).alias("verdict"))
+                .where("verdict is not null"))
+    number = F.regexp_extract(url_path(url_col), r"/(\d+)(?:\.\w+)?/?$", 1)
+    return (pages.select(F.col(url_col).alias("url"), number.alias("_number"))
+            .join(verdicts, "_number").select("url", "verdict"))
+
+
+def mined_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9, min_urls: int = 10,
                 tokens_col: str = "tokens", label_col: str = "verdict") -> DataFrame:
     """Association rules from token baskets to a verdict: rule_id, tokens, verdict, confidence, support.
 
     Support is a share of the labelled URLs, so at most ``1 / min_support``
     times the tokens of a URL are frequent, whatever the number of URLs.  A rule
-    that a shorter one with the same verdict and at least its confidence covers
-    says nothing new and is left out.
+    must also hold for ``min_urls`` of them: among few URLs, a token seen once
+    would make a rule that is always right.  A rule that a shorter one with the
+    same verdict and at least its confidence covers says nothing new and is left out.
     """
     tag = F.concat(F.lit("verdict:"), F.col(label_col))
     baskets = labelled.select(F.array_append(tokens_col, tag).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = (model.associationRules.where(F.col("consequent")[0].startswith("verdict:"))
+    enough = F.col("support") * baskets.count() > min_urls - 0.5  # the support is a rounded share
+    found = (model.associationRules.where(F.col("consequent")[0].startswith("verdict:") & enough)
              .select(F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], 9, 100).alias("verdict"),
                      "confidence", "support"))
     found = found.where(~F.exists("tokens", lambda x: x.startswith("verdict:")))
@@ -88,21 +105,21 @@ def mined_verdicts(urls: DataFrame, rules: DataFrame, id_col: str, tokens_col: s
             .groupBy("_id").agg(best["verdict"].alias("verdict")))
 
 
-def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], min_support: float = 0.01,
-                min_confidence: float = 0.9, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFrame, min_support: float = 0.01,
+                min_confidence: float = 0.9, min_urls: int = 10, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """``id``, host, path, the stated rule that fits and the verdict for every URL.
 
-    URLs that a stated rule fits are the labelled ones from which further rules
-    are mined; those judge the rest.  A URL that no rule of either kind fits is
-    allowed, null URLs among them.
+    Further rules are mined from ``labelled``, which holds ``url`` and ``verdict``;
+    they judge the URLs that no stated rule fits.  A URL that no rule of either
+    kind fits is allowed, null URLs among them.
     """
     host, path = url_host(url_col), url_path(url_col)
     rule, verdict = stated_rule(F.col("host"), F.col("path"), rules)
     judged = (pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
               .withColumns({"rule": rule, "stated": verdict}))
     with_tokens = judged.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    mined = mined_rules(with_tokens.where("stated is not null").withColumn("verdict", F.col("stated")),
-                        min_support, min_confidence)
+    baskets = labelled.select(url_tokens(url_host("url"), url_path("url")).alias("tokens"), "verdict")
+    mined = mined_rules(baskets, min_support, min_confidence, min_urls)
     # equal token sets get equal verdicts, so each set is judged once
     key = F.xxhash64("tokens")
     rest = with_tokens.where("stated is null").groupBy(key.alias("basket")).agg(F.first("tokens").alias("tokens"))

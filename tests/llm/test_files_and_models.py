@@ -105,12 +105,26 @@ def test_url_rules(spark):
     more = [f"http://s{i % 7}.spam.example.net/es/{i}" for i in range(60)] + [f"http://s.good.example.com/de/{i}" for i in range(60)]
     urls = [*cases, *more, "http://s1.spam.example.org/xx/5"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("tokens", F.lit(1))
-    found = {r.page_id: tuple(r)[1:] for r in url_rules.judged_urls(df, queries.HOST_RULES, 0.05, 0.9).collect()}
+    labelled = spark.createDataFrame([(u, "block" if "spam" in u else "allow") for u in more], "url string, verdict string")
+    found = {r.page_id: tuple(r)[1:] for r in url_rules.judged_urls(df, queries.HOST_RULES, labelled, 0.05, 0.9).collect()}
     assert len(found) == len(urls)
     for i, url in enumerate(cases):
         assert found[i] == cases[url]
     assert found[len(urls) - 1][2:] == (None, "block")  # judged by the mined rule on "spam"
-    assert url_rules.judged_urls(df.limit(0), queries.HOST_RULES).count() == 0
+    assert url_rules.judged_urls(df.limit(0), queries.HOST_RULES, labelled.limit(0)).count() == 0
+
+
+def test_url_rules_come_from_labelled_documents(spark, scratch):
+    urls = ([f"http://a.example.net/es/{i}" for i in range(40)] + [f"http://b.example.net/en/{i}.html" for i in range(40, 80)]
+            + [f"http://pills.example.org/de/{i}/?x=1" for i in range(80, 120)] + [f"http://once.example.edu/fr/{i}" for i in (120, 121)])
+    labels = [(i, int(i < 80), 0) for i in range(0, 120, 2)] + [(120, 1, 1), (41, None, 0), (43, 1, None), (None, 0, 1)]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    found = {r.page_id: r.verdict for r in queries.url_verdicts(spark, scratch).collect()}
+    assert {found[i] for i in range(40)} == {"block"}  # by a stated rule, which says nothing of other pages on .net
+    assert {found[i] for i in range(40, 80)} == {"allow"}
+    assert {found[i] for i in range(80, 120)} == {"block"}
+    assert found[121] == "allow"  # one labelled page makes no rule for its host
 
 
 def test_classifier_on_held_out_documents(spark):
