@@ -4,7 +4,8 @@ A seed is a mask over a span of tokens: it hashes the tokens at some positions
 and ignores the others, so a changed token goes unnoticed where the mask has a
 hole.  Hashes of the benchmark are joined with those of the documents; at each
 hit the whole spans are compared token by token, and few enough differences
-make it an overlap.
+make it an overlap.  A benchmark item shorter than the span is found by one hash
+of all its tokens, so only word for word.
 """
 
 from __future__ import annotations
@@ -27,15 +28,22 @@ def token_hashes(text: str | Column) -> Column:
     return F.transform(F.array_remove(F.split(bare, r"\s+"), ""), lambda w: F.xxhash64(w))
 
 
-def seeds(table: DataFrame, tokens: str, masks: Sequence[Sequence[int]], span: int) -> DataFrame:
+def seeds(table: DataFrame, tokens: str, masks: Sequence[Sequence[int]], span: int,
+          shorter: Sequence[int] = ()) -> DataFrame:
     """``table`` with one row per span and mask: ``at`` (from 1) and ``seed``.
 
+    Each length in ``shorter`` adds the hashes of all runs of so many tokens.
+    Near the end of a text, what reads beyond it has a seed too; comparing the
+    tokens tells it from a whole span.
+
     A shorter text keeps one row without a place, whose seed no whole span has.
     An inner explode would add a filter that cuts every text into tokens again.
     """
-    starts = F.when(F.size(tokens) >= span, F.sequence(F.lit(1), F.size(tokens) - span + 1))
+    least = min([span, *shorter])
+    starts = F.when(F.size(tokens) >= least, F.sequence(F.lit(1), F.size(tokens) - least + 1))
     placed = table.select("*", F.explode_outer(starts).alias("at"))
     hashed = [F.xxhash64(F.lit(i), *[F.get(tokens, F.col("at") - 1 + p) for p in mask]) for i, mask in enumerate(masks)]
+    hashed += [F.xxhash64(F.slice(tokens, F.col("at"), n)) for n in shorter]
     return placed.select("*", F.explode(F.array(*hashed)).alias("seed"))
 
 
@@ -47,18 +55,26 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, max_changed: in
     Returns the document's id, the item's id, ``first_token`` (from 0) of the
     first shared span in the document, ``spans``, the number of spans shared, and
     ``changed``, the fewest tokens changed in one.  A span is shared if at most
-    ``max_changed`` of its tokens differ.  Null texts and texts shorter than a
-    span share nothing.
+    ``max_changed`` of its tokens differ.  An item shorter than a span is shared
+    as a whole and unchanged.  Texts without tokens share nothing.
     """
-    items = seeds(benchmark.select(F.col(item_col).alias("_item"), token_hashes(F.col(item_text_col)).alias("_theirs"))
-                  .where(F.size("_theirs") >= span).distinct(), "_theirs", masks, span)
-    items = items.select("seed", "_item", F.slice("_theirs", F.col("at"), span).alias("_span"))
+    theirs = (benchmark.select(F.col(item_col).alias("_item"), token_hashes(F.col(item_text_col)).alias("_theirs"))
+              .where(F.size("_theirs") > 0).distinct())
+    short = theirs.where(F.size("_theirs") < span)
+    lengths = sorted(r[0] for r in short.select(F.size("_theirs")).distinct().collect())  # fewer than a span has tokens
+    items = (seeds(theirs.where(F.size("_theirs") >= span), "_theirs", masks, span)
+             .select("seed", "_item", F.slice("_theirs", F.col("at"), span).alias("_span")))
+    if lengths:
+        items = items.union(short.select(F.xxhash64("_theirs"), "_item", "_theirs"))
     if items.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:  # else both sides are shuffled by seed
         items = F.broadcast(items)
     texts = docs.select(F.col(id_col).alias("_doc"), token_hashes(F.col(text_col)).alias("_ours"))
     # no lambda here: the join then stays compiled, and the token array is not copied for every span
     changed = sum(((F.get("_ours", F.col("at") - 1 + k) != F.get("_span", F.lit(k))).cast("int") for k in range(span)), F.lit(0))
-    return (seeds(texts, "_ours", masks, span).join(items, "seed")
+    if lengths:
+        same = F.slice("_ours", F.col("at"), F.size("_span")) == F.col("_span")
+        changed = F.when(F.size("_span") >= span, changed).when(same, 0)
+    return (seeds(texts, "_ours", masks, span, lengths).join(items, "seed")
             .select("_doc", "_item", "at", changed.alias("changed"))
             .where(F.col("changed") <= max_changed)
             .groupBy(F.col("_doc").alias(id_col), F.col("_item").alias(item_col))

@@ -156,6 +156,18 @@ def test_contamination_matches_brute_force(spark):
     assert kept == set(range(len(texts))) - {i for i, _ in found}
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    long = " ".join(f"w{i}" for i in range(30))
+    texts = ["Who wrote Hamlet?", f"{long} who wrote hamlet", f"who wrote hamlet {long}, who wrote Hamlet", f"{long} who wrote macbeth",
+             "wrote hamlet", f"{long} why", f"{long} a b c d e f g h i j k l", f"{long} a b c d e f g h i j k", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = ["who wrote Hamlet", "Why?", "a b c d e f g h i j k l", " ".join(f"x{i}" for i in range(20)), "", None]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = sorted(map(tuple, contamination.contaminated_passages(docs, bench).collect()))
+    assert found == [(0, 0, 0, 1, 0), (1, 0, 30, 1, 0), (2, 0, 0, 2, 0), (5, 1, 30, 1, 0), (6, 2, 30, 1, 0)]
+    assert sorted(r.doc_id for r in contamination.without_benchmark(docs, bench).collect()) == [3, 4, 7, 8, 9]
+
+
 def test_shards_move_only_into_the_new_one(spark):
     df = spark.range(40_000).select(F.col("id").alias("key"))
     small, large = (shard_tree.shard_of("key", shard_tree.even_tree(n)).alias(f"s{n}") for n in (40, 41))
