@@ -11,8 +11,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (boosted_rules, bpe, contamination, factor_machine, passages, shard_tree, simhash, url_rules,
-                          warc, wavelet)
+from eventide.llm import (boosted_rules, bpe, contamination, factor_machine, minhash, passages, runs, search, shard_tree,
+                          simhash, url_rules, warc, wavelet)
 from eventide.sources.tables import read_table
 
 HOST_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -93,3 +93,27 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return (warc.read_archives(warc.write_archives(pages))
             .select(page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                     page(F.col("refers_to")).alias("refers_to")))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of runs of repeated words in every document, the run with most periods, and digests of all runs and of the rest."""
+    more_periods = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]
+    by_periods = F.array_sort("runs", lambda a, b: F.coalesce(F.nullif(F.signum(more_periods(a, b)), F.lit(0.0)),
+                                                              F.nullif(F.signum(a["start"] - b["start"]), F.lit(0.0)),
+                                                              F.signum(a["period"] - b["period"])).cast("int"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (runs.without_runs(docs)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.get(by_periods, F.lit(0)).alias("most"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("kept_text", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "most.*", F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
+
+
+def near_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document whose shingles of four words are at least 80 percent shared."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), width=4, percent=80)

@@ -12,6 +12,7 @@ import xxhash
 SEPARATORS = " \t\n\v\f\r"
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd 64-bit numbers
 KEPT_WORDS = 500_000
+BLOCK_WORDS = 1 << 16
 
 
 class WordHashes(dict):
@@ -53,6 +54,9 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+BYTE_CODES = scrambled(np.arange(1, 257, dtype=np.uint64))
+
+
 def window_hashes(hashes: np.ndarray, width: int, multiplier: int = MULTIPLIERS[0]) -> np.ndarray:
     """One 64-bit hash per run of ``width`` words, from the hashes of the words.
 
@@ -67,6 +71,25 @@ def window_hashes(hashes: np.ndarray, width: int, multiplier: int = MULTIPLIERS[
     return scrambled((sums[width:] - sums[:-width]) * inverses[:n])
 
 
+def span_hashes(words: list[bytes], width: int) -> np.ndarray:
+    """One 64-bit hash per run of ``width`` words, made from their bytes.
+
+    No single word is looked at, so this is the faster way where words hardly
+    repeat.  Long texts are hashed in blocks, with the same result.
+    """
+    found = []
+    for at in range(0, len(words) - width + 1, BLOCK_WORDS):
+        joined = np.frombuffer(b" ".join(words[at:at + BLOCK_WORDS + width - 1]), np.uint8)
+        gaps = np.flatnonzero(joined == 32)
+        ends = np.append(gaps, len(joined))[width - 1:]
+        starts = np.append(0, gaps + 1)[:len(ends)]
+        powers, inverses = _power_tables(MULTIPLIERS[0], len(joined))
+        sums = np.zeros(len(joined) + 1, dtype=np.uint64)
+        np.cumsum(BYTE_CODES[joined] * powers, out=sums[1:])
+        found.append(scrambled((sums[ends] - sums[starts]) * inverses[starts]))
+    return np.concatenate(found) if found else np.empty(0, np.uint64)
+
+
 def covered(starts: np.ndarray, width: int, n_words: int) -> np.ndarray:
     """True for each of ``n_words`` words inside a window that begins at one of ``starts``."""
     edges = np.zeros(n_words + 1, dtype=np.int32)
