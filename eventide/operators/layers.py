@@ -13,6 +13,8 @@ SILVER_MEANS = [
 ]
 SILVER_COLUMNS = ["source_url", "day"] + [name for name, _ in SILVER_MEANS]
 GOLD_COLUMNS = SILVER_COLUMNS + ["importance"]
+SILVER_SCHEMA = "source_url string, day int, " + ", ".join(f"{name} double" for name, _ in SILVER_MEANS)
+GOLD_SCHEMA = SILVER_SCHEMA + ", importance double"
 
 # Weights of the importance score: sources count twice as much as tone.
 SOURCES_WEIGHT = 2.0

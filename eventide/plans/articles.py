@@ -72,7 +72,7 @@ def summarize_classify(spark: SparkSession, data_dir: str, model=None) -> DataFr
     return categories.summarized_articles(usable, articles.latest_replies(_replies(spark, data_dir)))
 
 
-def fetch_article_pages(spark: SparkSession, data_dir: str, fetcher=None, partitions: int | None = None) -> DataFrame:
+def fetch_article_pages(spark: SparkSession, data_dir: str, fetcher=None, urls_per_task: int = 50) -> DataFrame:
     """Download the page of every event URL in parallel, failures kept as rows.
 
     Without a ``fetcher`` the stored page archive answers: a URL's latest
@@ -80,7 +80,7 @@ def fetch_article_pages(spark: SparkSession, data_dir: str, fetcher=None, partit
     """
     urls = news_events(spark, data_dir).select(F.col("source_url").alias("url"))
     if fetcher is not None:
-        return articles.fetch_pages(urls, fetcher, partitions)
+        return articles.fetch_pages(urls, fetcher, urls_per_task)
     latest = _pages(spark, data_dir).groupBy("url").agg(
         F.max(F.struct("fetched_at", "page_id", "http_status", "html")).alias("_p"))
     distinct = urls.where(F.col("url").isNotNull()).distinct()

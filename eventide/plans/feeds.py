@@ -9,11 +9,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import layers, reports
+from eventide.operators import reports
+from eventide.operators.articles import spread_urls
 from eventide.schema import EVENT_COLUMNS, bronze_struct
 from eventide.session import materialize, run_dir
 from eventide.sources import archives, landing, raw_events, sinks
 from eventide.sources.tables import news_events, read_table, stored_or_empty
+from eventide.streaming import refresh
 
 BRONZE_COLUMNS = EVENT_COLUMNS + ["file_name", "file_date"]
 
@@ -96,7 +98,7 @@ def backfill_archives(spark: SparkSession, data_dir: str, start="2024-08-01", en
     return listing
 
 
-def download_archives(urls: DataFrame, fetcher) -> DataFrame:
+def download_archives(urls: DataFrame, fetcher, urls_per_task: int = 8) -> DataFrame:
     """Download each URL: (archive_id, url, volume, fetched_at, http_status, content).
 
     A failed request gives a row without status and content.  Each archive is
@@ -113,7 +115,8 @@ def download_archives(urls: DataFrame, fetcher) -> DataFrame:
                                     "fetched_at": [pd.Timestamp.now(tz="UTC")],
                                     "http_status": pd.array([code], dtype="Int32"), "content": [body]})
 
-    return (urls.select(F.xxhash64("url").alias("archive_id"), "url").repartition("url").mapInPandas(
+    download = F.xxhash64("url", F.lit(uuid.uuid4().hex))  # the same URL has another id each time
+    return (spread_urls(urls, urls_per_task).select(download.alias("archive_id"), "url").mapInPandas(
         run, "archive_id bigint, url string, volume int, fetched_at timestamp, http_status int, content binary"))
 
 
@@ -121,8 +124,7 @@ def quarantine_event_lines(spark: SparkSession, data_dir: str, out_dir: str | No
     """Every raw event line that cannot be loaded, with its reason, written to a quarantine table."""
     path = f"{out_dir or run_dir(spark, 'quarantine')}/quarantine"
     bad = raw_events.quarantine(read_table(spark, data_dir, "event_files"))
-    sinks.overwrite_table(bad, path)
-    return spark.read.parquet(path)
+    return sinks.overwrite_table(bad, path)
 
 
 def _bronze_rows(df: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def load_lines(lines: DataFrame, bronze_path: str, quarantine_path: str) -> None
     """Append the valid lines to bronze (stamped, by file date) and the others to quarantine."""
     valid = sinks.stamp(raw_events.parse_valid(lines), "ingestion_timestamp")
     layout = ["file_date", "file_name"]
-    sinks.overwrite_partitions(sinks.laid_out_for(valid, layout, "global_event_id"), bronze_path, layout)
+    sinks.overwrite_partitions(sinks.laid_out_for(valid, layout, "global_event_id", lines), bronze_path, layout)
     bad = raw_events.quarantine(lines)
     sinks.overwrite_partitions(bad, quarantine_path, ["file_name"])
 
@@ -155,27 +157,23 @@ def daily_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = No
 
     ``state_dir`` keeps this job's landing records, bronze additions,
     quarantine, silver and gold; running again with the same state adds
-    nothing.  An archive is recorded as landed only once its lines are loaded,
-    so content that arrives after its index entry is loaded by a later run.
+    nothing.  An archive is recorded with its number of lines once these are
+    loaded, so content that arrives later, in whole or in part, is loaded then.
     """
     state = state_dir or run_dir(spark, "daily_refresh")
     landed_path = f"{state}/landed_files"
     marks = landing.high_water_mark(_listing(spark, data_dir).select("object_key"))
     fresh = (archives.new_archives(_index(spark, data_dir), marks).where(F.col("feed") == "events")
-             .select(F.col("landing_name").alias("file_name")).distinct()
-             .join(stored_or_empty(spark, landed_path, "file_name string"), "file_name", "left_anti"))
-    lines = read_table(spark, data_dir, "event_files").join(materialize(fresh), "file_name", "left_semi")
-    arrived = materialize(lines.select("file_name").distinct())
-    load_lines(lines, f"{state}/bronze", f"{state}/quarantine")
+             .select(F.col("landing_name").alias("file_name")).distinct())
+    landed = stored_or_empty(spark, landed_path, "file_name string, n_lines bigint").groupBy("file_name").agg(F.max("n_lines").alias("had"))
+    lines = read_table(spark, data_dir, "event_files").join(fresh, "file_name", "left_semi")
+    arrived = materialize(lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines")).join(landed, "file_name", "left")
+                          .where("had is null or n_lines > had").drop("had"))
+    load_lines(lines.join(arrived, "file_name", "left_semi"), f"{state}/bronze", f"{state}/quarantine")
     sinks.append_table(arrived, landed_path)
     bronze = (news_events(spark, data_dir).select(*EVENT_COLUMNS)
               .unionByName(read_bronze(spark, f"{state}/bronze").select(*EVENT_COLUMNS)))
-    silver = sinks.stamp(layers.silver(bronze, with_counts=False), "transform_timestamp")
-    sinks.overwrite_merging_schema(sinks.laid_out_for(silver, ["day"], "source_url"), f"{state}/silver", ["day"])
-    stored_silver = spark.read.parquet(f"{state}/silver").select(*layers.SILVER_COLUMNS)
-    gold = sinks.stamp(layers.gold(stored_silver), "transform_timestamp")
-    sinks.overwrite_table(sinks.laid_out_for(gold, ["day"], "source_url"), f"{state}/gold", ["day"])
-    return spark.read.parquet(f"{state}/gold").select(*layers.GOLD_COLUMNS)
+    return refresh.build_layers(bronze, state)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating the results above.

@@ -27,8 +27,8 @@ def build_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     path = f"{out_dir or run_dir(spark, 'silver')}/silver"
     silver_df = sinks.stamp(layers.silver(news_events(spark, data_dir)), "transform_timestamp")
-    sinks.overwrite_merging_schema(sinks.laid_out_for(silver_df, ["day"], "source_url"), path, ["day"])
-    return spark.read.parquet(path).select(*layers.SILVER_COLUMNS, "n_rows")
+    laid_out = sinks.laid_out_for(silver_df, ["day"], "source_url", news_events(spark, data_dir))
+    return sinks.overwrite_merging_schema(laid_out, path, ["day"]).select(*layers.SILVER_COLUMNS, "n_rows")
 
 
 def build_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,8 +40,8 @@ def build_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     # Silver feeds both the maxima and the scores: aggregate the events once.
     silver_df = materialize(layers.silver(news_events(spark, data_dir), with_counts=False))
     gold_df = sinks.stamp(layers.gold(silver_df), "transform_timestamp")
-    sinks.overwrite_table(sinks.laid_out_for(gold_df, ["day"], "source_url"), path, ["day"])
-    return spark.read.parquet(path).select(*layers.GOLD_COLUMNS)
+    laid_out = sinks.laid_out_for(gold_df, ["day"], "source_url", silver_df)
+    return sinks.overwrite_table(laid_out, path, ["day"]).select(*layers.GOLD_COLUMNS)
 
 
 def score_maxima(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from eventide.functions.dates import leading_file_date
 from eventide.operators import layers
 from eventide.plans.feeds import BRONZE_COLUMNS, read_bronze
 from eventide.schema import EVENT_COLUMNS
-from eventide.session import materialize, run_dir
-from eventide.sources import raw_events, sinks
-from eventide.sources.tables import news_events, path_exists, read_table, stored_or_empty
+from eventide.session import run_dir
+from eventide.sources import raw_events
+from eventide.sources.tables import news_events, read_table, stored_or_empty
 from eventide.streaming import ingest, live_silver as live, refresh
 
 
@@ -26,17 +26,15 @@ def incremental_ingest(spark: SparkSession, data_dir: str, state_dir: str | None
                        files_per_batch: int | None = None) -> DataFrame:
     """Stream landed daily event files into bronze, adding only files bronze has not seen.
 
-    The stored raw lines are landed as one folder per daily file; a file
-    stream with a checkpoint in ``state_dir`` takes each folder once.  The
-    result is the loaded events plus the new rows.
+    The raw lines that have arrived since the last run are landed first; a file
+    stream with a checkpoint in ``state_dir`` then takes each landed file once.  The
+    result is the loaded events plus all new rows.  Pass the same ``state_dir``
+    again to go on, also after a run that was stopped.
     """
     state = state_dir or run_dir(spark, "incremental_ingest")
-    landing_dir = f"{state}/landing"
-    if not path_exists(spark, landing_dir):
-        ingest.land_event_lines(read_table(spark, data_dir, "event_files"), landing_dir)
+    ingest.land_new_lines(read_table(spark, data_dir, "event_files"), state)
     existing = _existing_bronze(spark, data_dir)
-    ingest.run_ingest(spark, landing_dir, state, known_names=existing.select("file_name"),
-                      files_per_batch=files_per_batch)
+    ingest.run_ingest(spark, state, existing.select("file_name"), files_per_batch)
     return existing.unionByName(read_bronze(spark, f"{state}/bronze")).select(*BRONZE_COLUMNS)
 
 
@@ -61,22 +59,11 @@ def new_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_layers(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Silver and gold brought up to date after new event files arrive.
 
-    Layers are first built from the loaded events.  The state keeps the names
-    of the daily files that silver has absorbed; later only the event days
-    touched by files that it lacks are re-aggregated, wherever those files came
-    from, and gold is rescored (in full when a maximum moved).  The result
+    The state keeps how many rows of each daily file silver has absorbed.  Only the
+    event days of files that are new or have grown are aggregated again, wherever
+    they came from, and gold is rescored (in full when a maximum moved).  The result
     equals a full rebuild.
     """
     state = state_dir or run_dir(spark, "refresh_layers")
-    absorbed = f"{state}/absorbed_files"
-    existing = _existing_bronze(spark, data_dir)
-    if not path_exists(spark, f"{absorbed}/_SUCCESS"):
-        refresh.build_layers(existing, state)
-        sinks.append_table(existing.select("file_name").distinct(), absorbed)
-    bronze = existing.unionByName(new_event_rows(spark, data_dir))
-    new_rows = bronze.join(stored_or_empty(spark, absorbed, "file_name string").distinct(), "file_name", "left_anti")
-    names = materialize(new_rows.select("file_name").distinct())
-    if not names.isEmpty():
-        refresh.refresh_after(bronze, new_rows, state)
-        sinks.append_table(names, absorbed)  # last: a run that fails before is repeated in full
-    return spark.read.parquet(f"{state}/gold").select(*layers.GOLD_COLUMNS)
+    refresh.refresh_after(_existing_bronze(spark, data_dir).unionByName(new_event_rows(spark, data_dir)), state)
+    return stored_or_empty(spark, f"{state}/gold", layers.GOLD_SCHEMA)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,26 +16,30 @@ from pyspark.sql.types import StructType
 from eventide.sources.tables import path_exists
 
 
-# Session setting: files written per table partition; above 1 a hot partition (one day
-# holding a large share of the rows) is spread over that many write tasks.
-FILES_PER_PARTITION_CONF = "spark.eventide.filesPerPartition"
+# Rows of one table partition that one task writes; a larger partition gets several writers.
+ROWS_PER_WRITER = 5_000_000
 
 
-def laid_out_for(df: DataFrame, partition_cols: list[str], spread_key: str | None = None) -> DataFrame:
+def laid_out_for(df: DataFrame, partition_cols: list[str], spread_key: str | None = None,
+                 measured: DataFrame | None = None, rows_per_writer: int = ROWS_PER_WRITER) -> DataFrame:
     """Rows clustered by the table partition columns before a partitioned write.
 
-    An explicit task count (the session's shuffle partitions) keeps the
-    writers parallel; with ``spark.eventide.filesPerPartition`` > 1 and a
-    ``spread_key``, each table partition is further split by a hash of that
-    key, so one hot partition is written by several tasks.
+    An explicit task count (the session's shuffle partitions) keeps the writers
+    parallel, and small table partitions share one.  ``measured`` is a cheap table
+    with the same rows or more and any of the partition columns: where it has more
+    than ``rows_per_writer`` rows for a partition, ``spread_key`` deals that
+    partition out to several writers.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = int(spark.conf.get(FILES_PER_PARTITION_CONF, "1"))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in partition_cols]
-    if spread > 1 and spread_key:
-        cols.append(F.pmod(F.hash(F.col(spread_key)), F.lit(spread)))
-    return df.repartition(n, *cols)
+    if measured is None or spread_key is None:
+        return df.repartition(n, *cols)
+    keys = [c for c in partition_cols if c in measured.columns]
+    large = (measured.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / rows_per_writer).alias("_writers")).where("_writers > 1")
+             .withColumnsRenamed({c: f"_large_{c}" for c in keys}))
+    joined = df.join(large, [df[c].eqNullSafe(large[f"_large_{c}"]) for c in keys], "left")
+    writer = F.pmod(F.hash(spread_key), F.coalesce("_writers", F.lit(1)))
+    return joined.repartition(n, *cols, writer).select(*df.columns)
 
 
 def stamp(df: DataFrame, column: str, as_of=None) -> DataFrame:
@@ -43,27 +48,35 @@ def stamp(df: DataFrame, column: str, as_of=None) -> DataFrame:
     return df.withColumn(column, value)
 
 
-def existing_schema(spark, path: str):
-    return spark.read.parquet(path).schema if path_exists(spark, path) else None
+def existing_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema of the table at ``path``, if one with rows is stored there."""
+    try:
+        return spark.read.parquet(path).schema if path_exists(spark, path) else None
+    except AnalysisException:  # a partitioned table without rows has no file to tell its columns
+        return None
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the whole table at ``path``."""
+def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the whole table at ``path`` and return it as stored.
+
+    It is read with the schema that was written, so a table without rows reads as empty.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def overwrite_merging_schema(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def overwrite_merging_schema(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the rows of the table at ``path``, keeping columns of the old table
-    (as nulls) and accepting new ones."""
+    (as nulls) and accepting new ones; returns the table as stored."""
     old = existing_schema(df.sparkSession, path)
     if old is not None:
         for field in old.fields:
             if field.name not in df.columns:
                 df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
-    overwrite_table(df, path, partition_by)
+    return overwrite_table(df, path, partition_by)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

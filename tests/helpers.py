@@ -9,6 +9,8 @@ import os
 
 import duckdb
 
+from eventide.schema import EVENT_COLUMNS
+
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -70,3 +72,12 @@ def assert_close_frames(got, want, keys, values, tol=1e-9) -> None:
         off = (gv.isNull() != wv.isNull()) | (F.abs(gv - wv) > F.lit(tol) * F.greatest(F.lit(1.0), F.abs(wv)))
         bad = off if bad is None else bad | off
     assert joined.where(F.coalesce(bad, F.lit(False))).count() == 0
+
+
+def event_line(**values) -> str:
+    """A raw line of a daily event file; fields not given are empty or the same on every line."""
+    fields = {c: "" for c in EVENT_COLUMNS}
+    fields.update(global_event_id="1", day="20240801", month_year="202408", year="2024", fraction_date="2024.58",
+                  date_added="20240801", source_url="http://u.example/a", event_code="010", avg_tone="-1.5")
+    fields.update(values)
+    return "\t".join(fields[c] for c in EVENT_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventide.schema import EVENT_COLUMNS
 from eventide.sources import archives, landing, raw_events
 from tests.conftest import data_dir
+from tests.helpers import event_line as _line
 
 INDEX_HTML = """<ul><li><a href="20240811.export.CSV.zip">x</a><li><A HREF='20240812.export.CSV.zip'>y</A>
 <li><a class="k" href="20240813.export.CSV.zip">z</a><li><a href="201211.zip">old</a><li><a href="2005.zip">y</a>
@@ -63,14 +64,6 @@ def test_landing_listing(spark):
     assert missing == [date(2024, 8, 4), date(2024, 8, 5)]
 
 
-def _line(**values):
-    fields = {c: "" for c in EVENT_COLUMNS}
-    fields.update(global_event_id="1", day="20240801", month_year="202408", year="2024", fraction_date="2024.58",
-                  date_added="20240801", source_url="http://u.example/a", event_code="010", avg_tone="-1.5")
-    fields.update(values)
-    return "\t".join(fields[c] for c in EVENT_COLUMNS)
-
-
 def test_line_reasons(spark):
     lines = [_line(), _line(num_sources="n/a"), _line(avg_tone="3,5"), _line(source_url=""), "", "\r",
              _line() + "\textra", _line(actor1_name='"Quoted'), _line(global_event_id="99999999999999999999"),
