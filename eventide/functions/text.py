@@ -60,11 +60,10 @@ def collapse_whitespace(text: Column) -> Column:
 
 
 # A sentence starts at a non-white-space character and ends at the first '.', '!'
-# or '?' followed by white space or the end of the text, or else at the last
-# non-white-space character of the text.
-SENTENCE_PATTERN = (
-    r"(?sU)(" + NON_WS + r".*?(?:[.!?](?=" + WS + r"|\z)|(?=" + WS + r"*\z)))"
-)
+# or '?' followed by white space or the end of the text, which may be that character,
+# or else at the last non-white-space character of the text.
+_STOP = r"[.!?](?=" + WS + r"|\z)"
+SENTENCE_PATTERN = r"(?sU)(" + _STOP + "|" + NON_WS + r".*?(?:" + _STOP + r"|(?=" + WS + r"*\z)))"
 
 
 def sentences(text: Column) -> Column:

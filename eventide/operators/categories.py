@@ -12,7 +12,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.text import whitespace_tokens
+from eventide.functions.text import clean_text, whitespace_tokens
 from eventide.operators.articles import CATEGORIES
 from eventide.operators.summarize import extractive_summary
 
@@ -54,6 +54,22 @@ def _named(number: str) -> Column:
     return F.get(F.array(*map(F.lit, CATEGORIES)), F.col(number).cast("int"))
 
 
+def classified_stories(stories: DataFrame, labelled: DataFrame, model_dir: str) -> DataFrame:
+    """(story_id, category) of every described story, learned from some with a known category.
+
+    ``stories`` has story_id and description, ``labelled`` also category.  The
+    classifier is saved in ``model_dir`` for later stories.  A description without
+    a word has no category.
+    """
+    cleaned = lambda rows: rows.withColumn("text", clean_text(F.col("description")))
+    model = fit_categories(cleaned(labelled))
+    if model is not None:
+        model.write().overwrite().save(f"{model_dir}/categories")
+        model = NaiveBayesModel.load(f"{model_dir}/categories")
+    worded = F.coalesce(F.length("text") > 0, F.lit(False))
+    return with_category(cleaned(stories), model).select("story_id", F.when(worded, F.col("category")).alias("category"))
+
+
 def summarized_articles(articles: DataFrame, known: DataFrame, sentences: int = ARTICLE_SUMMARY_SENTENCES) -> DataFrame:
     """(page_id, url, summary, category, requested_at) for each article (page_id, url, text).
 

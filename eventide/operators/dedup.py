@@ -73,3 +73,19 @@ def repaired_events(events: DataFrame) -> DataFrame:
     order = [leading_file_date(F.col("file_name")).desc_nulls_last(), F.col("file_name")]
     place = F.row_number().over(Window.partitionBy("global_event_id").orderBy(*order))
     return events.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def merged_events(stored: DataFrame, sent: DataFrame) -> DataFrame:
+    """One row per event id: its latest version among stored events and those sent in archives.
+
+    The version of the latest file date wins, no date coming last; on equal dates an
+    archive's version does.  ``sent`` has file_date, url, volume, member and line_no
+    beside the event columns; the largest of these wins among archives, the smallest
+    file name among stored events.
+    """
+    place = ["url", "volume", "member", "line_no"]
+    dated = stored.withColumn("file_date", leading_file_date(F.col("file_name")))
+    both = sent.unionByName(dated, allowMissingColumns=True)
+    order = [F.desc_nulls_last("file_date"), *map(F.desc_nulls_last, place), F.asc("file_name")]  # stored events have no url
+    first = F.row_number().over(Window.partitionBy("global_event_id").orderBy(*order))
+    return both.withColumn("_place", first).where("_place = 1").select(*stored.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,7 +61,12 @@ def top_stories(gold_df: DataFrame, start_day, end_day, k: int = CANDIDATES,
 
 
 def served_yesterday_range(as_of: datetime, release_hour: int = RELEASE_HOUR_UTC) -> tuple[int, int] | None:
-    """The day range served for 'yesterday' at clock time ``as_of`` (UTC), or None before release."""
+    """The day range served for 'yesterday' at clock time ``as_of``, or None before release.
+
+    A time without a zone is UTC.
+    """
+    if as_of.tzinfo:
+        as_of = as_of.astimezone(timezone.utc)
     if as_of.hour < release_hour:
         return None
     y = as_of.date() - timedelta(days=1)

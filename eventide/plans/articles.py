@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import articles, categories, layers, ranking
+from eventide.operators import articles, categories, keywords, ranking
+from eventide.plans import stories
 from eventide.session import materialize, run_dir
 from eventide.sources import sinks
-from eventide.sources.tables import news_events, read_table, stored_or_empty
+from eventide.sources.tables import news_events, path_exists, read_table, stored_or_empty
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +94,8 @@ def fetch_article_pages(spark: SparkSession, data_dir: str, fetcher=None, urls_p
                          status.alias("status"), F.col("_p.fetched_at").alias("fetched_at"))
 
 
-def _candidates(spark: SparkSession, data_dir: str, start_day: int, end_day: int) -> DataFrame:
-    gold = layers.gold(layers.silver(news_events(spark, data_dir), with_counts=False))
-    return ranking.top_stories(gold, start_day, end_day, ranking.CANDIDATES, max_days=ranking.MAX_RANGE_DAYS)
+def _candidates(spark: SparkSession, data_dir: str, start_day: int, end_day: int, gold_dir: str | None) -> DataFrame:
+    return ranking.top_stories(stories.gold_of(spark, data_dir, gold_dir), start_day, end_day, ranking.CANDIDATES, max_days=ranking.MAX_RANGE_DAYS)
 
 
 def enrich_candidates(spark: SparkSession, candidates: DataFrame, replies: DataFrame, pages: DataFrame,
@@ -125,14 +126,15 @@ def enrich_candidates(spark: SparkSession, candidates: DataFrame, replies: DataF
 
 def news_digest(spark: SparkSession, data_dir: str, start_day: int = 20240715, end_day: int = 20240805,
                 n: int = 10, category: str = "All", model=None,
-                as_of: datetime | None = None, store_dir: str | None = None) -> DataFrame:
+                as_of: datetime | None = None, store_dir: str | None = None, gold_dir: str | None = None) -> DataFrame:
     """Titled, summarised, categorised top stories of a day range.
 
     The first n valid stories among the top 100 candidates, then the category
     filter.  With a ``model``, stale or missing enrichments of the candidates
-    are refreshed first (see ``enrich_candidates``).
+    are refreshed first (see ``enrich_candidates``).  With ``gold_dir`` only the
+    days asked for are read, from the gold table stored there.
     """
-    candidates = _candidates(spark, data_dir, start_day, end_day)
+    candidates = _candidates(spark, data_dir, start_day, end_day, gold_dir)
     replies, pages = _replies(spark, data_dir), _pages(spark, data_dir)
     if model is not None:
         replies = enrich_candidates(spark, candidates, replies, pages, model, as_of or datetime.utcnow(),
@@ -147,14 +149,15 @@ def outline_model(text: str) -> str:
 
 def news_digest_enriched(spark: SparkSession, data_dir: str, start_day: int = 20240715, end_day: int = 20240805,
                          n: int = 10, category: str = "All", model=outline_model, template: str = "%s",
-                         as_of: datetime = datetime(2024, 8, 15, 6, 30), store_dir: str | None = None) -> DataFrame:
+                         as_of: datetime = datetime(2024, 8, 15, 6, 30), store_dir: str | None = None,
+                         gold_dir: str | None = None) -> DataFrame:
     """The digest judged by fresh model results only.
 
     Candidates without a reply of the last hour are sent to the model first;
     replies are kept in ``store_dir`` for later runs.  Older replies never count.
     ``template`` makes the model's input from a page's text.
     """
-    candidates = materialize(_candidates(spark, data_dir, start_day, end_day))
+    candidates = materialize(_candidates(spark, data_dir, start_day, end_day, gold_dir))
     pages = _pages(spark, data_dir)
     replies = enrich_candidates(spark, candidates, _replies(spark, data_dir), pages, model, as_of,
                                 store_dir or run_dir(spark, "enrichment"), template)
@@ -162,9 +165,30 @@ def news_digest_enriched(spark: SparkSession, data_dir: str, start_day: int = 20
 
 
 def category_counts(spark: SparkSession, data_dir: str, start_day: int = 20240715, end_day: int = 20240805,
-                    n: int = 10) -> DataFrame:
+                    n: int = 10, gold_dir: str | None = None) -> DataFrame:
     """How many digest articles fall in each category, zeros included."""
-    return articles.category_counts(news_digest(spark, data_dir, start_day, end_day, n, "All"))
+    return articles.category_counts(news_digest(spark, data_dir, start_day, end_day, n, "All", gold_dir=gold_dir))
+
+
+def served_digests(spark: SparkSession, data_dir: str, n: int = 10, gold_dir: str | None = None) -> DataFrame:
+    """The digest for every logged request, served from gold stored by day."""
+    served = materialize(stories.served_stories(spark, data_dir, gold_dir))
+    asked = served.select(F.col("source_url").alias("url")).where(articles.not_blocked(F.col("url"))).distinct()
+    valid = articles.valid_articles(_replies(spark, data_dir).join(asked, "url", "left_semi"),
+                                    _pages(spark, data_dir).join(asked, "url", "left_semi"))
+    return articles.served_digests(served, valid, n)
+
+
+def article_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = ("election budget", "hospital strike", "flood talks"),
+                   index_dir: str | None = None) -> DataFrame:
+    """The ten articles that match each search best, from a keyword index of all fetched articles.
+
+    The index is stored under ``index_dir`` and reused if it is there already.
+    """
+    path = index_dir or run_dir(spark, "article_index")
+    if not path_exists(spark, f"{path}/articles/_SUCCESS"):
+        keywords.store_index(_pages(spark, data_dir), path)
+    return keywords.best_articles(spark, path, searches)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating the results above.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import codes, layers, ranking
+from eventide.operators import codes, ranking
+from eventide.plans.stories import gold_of
 from eventide.schema import ACTOR_CODE_COLUMNS, DESCRIPTION_CODE_COLUMNS
 from eventide.session import run_dir
 from eventide.sources import sinks
@@ -84,11 +85,13 @@ def described_articles(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def top_stories_described(spark: SparkSession, data_dir: str, start_day: int = 20240715,
-                          end_day: int = 20240805, k: int = ranking.CANDIDATES) -> DataFrame:
-    """The top stories of a day range with a readable description of their actors and events."""
+                          end_day: int = 20240805, k: int = ranking.CANDIDATES, gold_dir: str | None = None) -> DataFrame:
+    """The top stories of a day range with a readable description of their actors and events.
+
+    With ``gold_dir`` the stories are read from the gold table stored there.
+    """
     events = news_events(spark, data_dir)
-    gold = layers.gold(layers.silver(events, with_counts=False))
-    stories = ranking.top_stories(gold, start_day, end_day, k)
+    stories = ranking.top_stories(gold_of(spark, data_dir, gold_dir), start_day, end_day, k)
     keys = ["source_url", "day"]
     # At most k stories: a bounded side, broadcast to pick their events.
     picked = F.broadcast(stories.select(F.col("source_url").alias("_u"), F.col("day").alias("_d")))

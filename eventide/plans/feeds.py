@@ -9,11 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import reports
+from eventide.functions.dates import base_name
+from eventide.operators import dedup, reports
 from eventide.operators.articles import spread_urls
 from eventide.schema import EVENT_COLUMNS, bronze_struct
 from eventide.session import materialize, run_dir
-from eventide.sources import archives, landing, raw_events, sinks
+from eventide.sources import archives, inferred, landing, raw_events, sinks
 from eventide.sources.tables import news_events, read_table, stored_or_empty
 from eventide.streaming import refresh
 
@@ -73,9 +74,45 @@ def land_archives(spark: SparkSession, data_dir: str, landing_dir: str | None =
 
 def story_reported_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers of people reported killed, wounded and so on for each article, from the knowledge-graph count feed."""
-    fetches = read_table(spark, data_dir, "archive_files").where(archives.feed_of(F.col("url")) == "gkgcounts")
-    lines = archives.land_archives(fetches, run_dir(spark, "count_reports"))
-    return reports.story_reported_counts(lines.where("feed = 'gkgcounts'"), news_events(spark, data_dir))
+    return reports.story_reported_counts(_landed_feed(spark, data_dir, "gkgcounts"), news_events(spark, data_dir))
+
+
+def _landed_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The landed lines of one feed."""
+    fetches = read_table(spark, data_dir, "archive_files").where(archives.feed_of(F.col("url")) == feed)
+    return archives.land_archives(fetches, run_dir(spark, f"{feed}_lines")).where(F.col("feed") == feed)
+
+
+def story_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Themes, places, people and organisations of each article, from the knowledge-graph feed."""
+    return reports.story_context(_landed_feed(spark, data_dir, "gkg"), news_events(spark, data_dir))
+
+
+def merge_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The event table brought up to date from the downloaded archives.
+
+    Writes the merged events, and the lines that cannot be loaded with their reason.
+    """
+    base, place = out_dir or run_dir(spark, "merged"), ["url", "volume", "member", "line_no"]
+    lines = _landed_feed(spark, data_dir, "events").select(
+        *place, F.col("file_date").alias("sent_date"), F.regexp_replace("line", r"\r\z", "").alias("line"),
+        F.regexp_replace(base_name(F.col("url")), r"\.zip\z", "").alias("file_name"))
+    bad = raw_events.with_reason(lines).where("reason is not null").select(*place, "line", "reason")
+    sinks.overwrite_table(bad, f"{base}/quarantine")
+    sent = raw_events.parse_valid(lines, keep=[*place, "sent_date"]).drop("file_date").withColumnRenamed("sent_date", "file_date")
+    events = news_events(spark, data_dir)
+    return sinks.overwrite_table(dedup.merged_events(events, sent), f"{base}/events").select(*EVENT_COLUMNS, "file_name")
+
+
+def infer_feed_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The column types of every landed feed, found from its lines; each feed is then stored as a table of these types."""
+    base = out_dir or run_dir(spark, "feeds")
+    lines = archives.land_archives(read_table(spark, data_dir, "archive_files"), f"{base}/landing")
+    cells = materialize(inferred.feed_rows(lines))
+    types = sinks.overwrite_table(inferred.column_types(cells), f"{base}/column_types")
+    for feed in [r.feed for r in types.select("feed").distinct().collect()]:  # the feeds of the archive index
+        sinks.overwrite_table(inferred.typed_table(cells, types, feed), f"{base}/tables/{feed}")
+    return types
 
 
 def backfill_archives(spark: SparkSession, data_dir: str, start="2024-08-01", end="2024-08-13",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import dedup, profile
+from eventide.operators import dedup, places, profile
 from eventide.session import run_dir
 from eventide.sources import sinks
 from eventide.sources.tables import news_events
@@ -90,6 +90,11 @@ def repair_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.schema(events.schema).parquet(path)
 
 
+def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what each news site reports is confirmed elsewhere, and how charged its tone is."""
+    return places.source_reliability(news_events(spark, data_dir))
+
+
 def country_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume, conflict share and tone of the news on each country, and those of the trailing week."""
     return profile.country_trends(dedup.repaired_events(news_events(spark, data_dir)))
@@ -198,3 +203,16 @@ SELECT country, day, n AS n_events, share AS conflict_share, tone AS avg_tone,
        (SELECT avg(avg_tone) FROM e WHERE e.country = daily.country AND e.d BETWEEN daily.d - 6 AND daily.d) AS avg_tone_7d
 FROM daily
 """
+
+SOURCE_RELIABILITY_SQL = """
+WITH e AS (
+  SELECT *, lower(regexp_extract(source_url, '^.*?://([^/?#]*)', 1, 's')) AS site FROM (""" + REPAIR_BRONZE_SQL + """)),
+c AS (
+  SELECT site, avg_tone, coalesce(num_sources >= 2, false) OR EXISTS (
+    SELECT 1 FROM e o WHERE o.day = e.day AND o.actor1_code = e.actor1_code AND o.actor2_code = e.actor2_code
+      AND o.event_code = e.event_code AND o.site <> e.site AND o.site <> '') AS confirmed
+  FROM e WHERE site <> '')
+SELECT site, count(*) AS n_events, count(*) FILTER (confirmed) AS n_confirmed,
+       count(*) FILTER (confirmed) / count(*) AS confirmed_share, avg(abs(avg_tone)) AS avg_abs_tone
+FROM c GROUP BY site
+"""

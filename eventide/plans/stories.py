@@ -6,13 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import layers, ranking
+from eventide.operators import layers, places, ranking
 from eventide.session import materialize, run_dir
 from eventide.sources import sinks
 from eventide.sources.tables import news_events, read_table
 
 
-def _gold(spark: SparkSession, data_dir: str, gold_dir: str | None) -> DataFrame:
+def gold_of(spark: SparkSession, data_dir: str, gold_dir: str | None) -> DataFrame:
     """The gold table stored in ``gold_dir``, or gold worked out from the events without one."""
     if gold_dir:
         return spark.read.parquet(gold_dir)
@@ -55,13 +55,13 @@ def top_stories(spark: SparkSession, data_dir: str, start_day: int = 20240715, e
 
     With ``gold_dir`` only the days asked for are read, from the gold table stored there.
     """
-    return ranking.top_stories(_gold(spark, data_dir, gold_dir), start_day, end_day, k)
+    return ranking.top_stories(gold_of(spark, data_dir, gold_dir), start_day, end_day, k)
 
 
 def yesterday_top_stories(spark: SparkSession, data_dir: str,
                           as_of: datetime = datetime(2024, 8, 7, 12, 0), gold_dir: str | None = None) -> DataFrame:
     """Stories served for 'yesterday' at clock time ``as_of`` (UTC): none before 10:00."""
-    return ranking.yesterday_top_stories(_gold(spark, data_dir, gold_dir), as_of)
+    return ranking.yesterday_top_stories(gold_of(spark, data_dir, gold_dir), as_of)
 
 
 def top_stories_from_files(spark: SparkSession, data_dir: str, start="2024-08-01", end="2024-08-06",
@@ -79,6 +79,11 @@ def served_stories(spark: SparkSession, data_dir: str, gold_dir: str | None = No
     return ranking.served_stories(gold, read_table(spark, data_dir, "story_requests"))
 
 
+def country_stories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most important stories of each month for every country where they took place."""
+    return places.country_stories(news_events(spark, data_dir), k)
+
+
 def url_means_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean measures of each article URL within each daily file."""
     return ranking.url_means_per_file(news_events(spark, data_dir))
@@ -188,3 +193,14 @@ ranked AS (
   FROM scored)
 SELECT file_date, source_url, importance, rank FROM ranked WHERE rank <= floor(0.15 * n)
 """
+
+COUNTRY_STORIES_SQL = """
+WITH gold AS (""" + GOLD_SQL + """),
+places AS (SELECT DISTINCT source_url, day, action_geo_country_code AS country FROM news_events WHERE action_geo_country_code IS NOT NULL),
+ranked AS (
+  SELECT country, g.day // 100 AS month, g.source_url, g.day, importance,
+         row_number() OVER (PARTITION BY country, g.day // 100
+           ORDER BY importance DESC NULLS LAST, g.source_url NULLS LAST, g.day) AS rank
+  FROM gold g JOIN places p ON g.source_url IS NOT DISTINCT FROM p.source_url AND g.day = p.day)
+SELECT country, month, rank, source_url, day, importance FROM ranked WHERE rank <= 10
+"""

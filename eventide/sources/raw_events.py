@@ -7,6 +7,8 @@ carriage return belongs to the last field.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,13 +68,13 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return with_reason(lines).where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
 
 
-def parse_valid(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Bronze rows of the valid lines: 58 typed fields plus file_name and file_date."""
+def parse_valid(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """Bronze rows of the valid lines: 58 typed fields plus file_name and file_date, then the columns in ``keep``."""
     checked = with_reason(lines, line_col).where(F.col("reason").isNull())
     parts = _fields(F.col(line_col))
     return checked.select(
         *[_typed(_field(parts, i), kind).alias(name) for i, (name, kind) in enumerate(EVENT_FIELDS)],
-        F.col("file_name"), leading_file_date(F.col("file_name")).alias("file_date"))
+        F.col("file_name"), leading_file_date(F.col("file_name")).alias("file_date"), *keep)
 
 
 def read_event_files(spark: SparkSession, path: str) -> DataFrame:
