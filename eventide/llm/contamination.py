@@ -53,19 +53,20 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, max_changed: in
     """Pairs of a document and a benchmark item that share a passage.
 
     Returns the document's id, the item's id, ``first_token`` (from 0) of the
-    first shared span in the document, ``spans``, the number of spans shared, and
-    ``changed``, the fewest tokens changed in one.  A span is shared if at most
-    ``max_changed`` of its tokens differ.  An item shorter than a span is shared
-    as a whole and unchanged.  Texts without tokens share nothing.
+    first shared span in the document, ``spans``, the number of spans shared,
+    ``changed``, the fewest tokens changed in one, ``item_tokens``, the item's
+    length, and ``whole``, whether the item is all of the document.  A span is
+    shared if at most ``max_changed`` of its tokens differ.  An item shorter than a
+    span is shared as a whole and unchanged.  Texts without tokens share nothing.
     """
     theirs = (benchmark.select(F.col(item_col).alias("_item"), token_hashes(F.col(item_text_col)).alias("_theirs"))
               .where(F.size("_theirs") > 0).distinct())
     short = theirs.where(F.size("_theirs") < span)
     lengths = sorted(r[0] for r in short.select(F.size("_theirs")).distinct().collect())  # fewer than a span has tokens
     items = (seeds(theirs.where(F.size("_theirs") >= span), "_theirs", masks, span)
-             .select("seed", "_item", F.slice("_theirs", F.col("at"), span).alias("_span")))
+             .select("seed", "_item", F.slice("_theirs", F.col("at"), span).alias("_span"), F.size("_theirs").alias("_n")))
     if lengths:
-        items = items.union(short.select(F.xxhash64("_theirs"), "_item", "_theirs"))
+        items = items.union(short.select(F.xxhash64("_theirs"), "_item", "_theirs", F.size("_theirs")))
     if items.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:  # else both sides are shuffled by seed
         items = F.broadcast(items)
     texts = docs.select(F.col(id_col).alias("_doc"), token_hashes(F.col(text_col)).alias("_ours"))
@@ -74,19 +75,27 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, max_changed: in
     if lengths:
         same = F.slice("_ours", F.col("at"), F.size("_span")) == F.col("_span")
         changed = F.when(F.size("_span") >= span, changed).when(same, 0)
+    # the few spans that remain are counted anew in a step of their own: with the long sum
+    # twice in it, the join's code would be too large for the JVM to compile
+    differs = F.zip_with(F.slice("_ours", F.col("at"), F.size("_span")), "_span", lambda a, b: ~a.eqNullSafe(b))
     return (seeds(texts, "_ours", masks, span, lengths).join(items, "seed")
-            .select("_doc", "_item", "at", changed.alias("changed"))
-            .where(F.col("changed") <= max_changed)
+            .where(changed <= max_changed)
+            .select("_doc", "_item", "at", "_n", F.size(F.filter(differs, lambda d: d)).alias("changed"),
+                    (F.size("_ours") == F.col("_n")).alias("_equal"))
             .groupBy(F.col("_doc").alias(id_col), F.col("_item").alias(item_col))
-            .agg((F.min("at") - 1).alias("first_token"), F.count_distinct("at").alias("spans"), F.min("changed").alias("changed")))
+            .agg((F.min("at") - 1).alias("first_token"), F.count_distinct("at").alias("spans"), F.min("changed").alias("changed"),
+                 F.max("_n").alias("item_tokens"), F.max(F.col("_equal") & (F.col("changed") == 0)).alias("whole")))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", min_tokens: int = 8, **options) -> DataFrame:
     """``docs`` without the rows whose text shares a passage with the benchmark.
 
-    Texts are judged, not ids: rows without an id are judged like all others, and
-    a clean text stays where another row has its id.
+    An item of fewer than ``min_tokens`` tokens, such as a plain "yes", stands in
+    many clean texts; it only takes out texts that hold nothing else.  Texts are
+    judged, not ids: rows without an id are judged like all others, and a clean
+    text stays where another row has its id.
     """
     texts = docs.select(F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("_text"))
-    found = contaminated_passages(texts, benchmark, id_col="_hash", text_col="_text", **options).select("_hash").distinct()
+    found = (contaminated_passages(texts, benchmark, id_col="_hash", text_col="_text", **options)
+             .where((F.col("item_tokens") >= min_tokens) | F.col("whole")).select("_hash").distinct())
     return docs.join(found, F.xxhash64(docs[text_col]) == found["_hash"], "left_anti")

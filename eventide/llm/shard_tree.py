@@ -1,11 +1,11 @@
 """Sharding by a weighted tree of regions, racks and shards.
 
-A document goes down the tree.  At each level every child draws a number from
-the document's key and the child's own name, weighted by what lies below it,
-and the best draw wins.  A change of weight therefore moves documents only
-into or out of the subtree it lies in.  A new shard joins as a region of its
-own, so that it takes documents from all others and none moves between those.
-All draws are column expressions: no data is shuffled to place a document.
+Every shard draws a number from a document's key and its own number, weighted by
+the shard's weight.  A rack's draw is the best of its shards' and a region's the
+best of its racks', so each takes documents in proportion to the weight below it,
+and a document goes down the tree along the best draws.  A change of weight moves
+documents only into or out of the shard that changed, whatever the number of
+shards.  All draws are column expressions: no data is shuffled to place a document.
 """
 
 from __future__ import annotations
@@ -17,18 +17,12 @@ from pyspark.sql import functions as F
 Tree = dict[str, dict[str, dict[int, float]]]
 
 
-def even_tree(n_shards: int, founded: int = 40, racks_in_region: int = 4, shards_in_rack: int = 2) -> Tree:
-    """A tree of equal shards, given by their number alone.
-
-    The first ``founded`` shards fill regions and racks in order; each later one
-    has a region of its own.
-    """
+def even_tree(n_shards: int, racks_in_region: int = 4, shards_in_rack: int = 2) -> Tree:
+    """A tree of equal shards, given by their number alone; they fill racks and regions in order."""
     tree: Tree = {}
     for shard in range(n_shards):
         rack = shard // shards_in_rack
-        region, rack = ((f"region-{rack // racks_in_region}", f"rack-{rack}") if shard < founded
-                        else (f"added-{shard}", f"added-{shard}"))
-        tree.setdefault(region, {}).setdefault(rack, {})[shard] = 1.0
+        tree.setdefault(f"region-{rack // racks_in_region}", {}).setdefault(f"rack-{rack}", {})[shard] = 1.0
     return tree
 
 
@@ -36,43 +30,29 @@ def _weight(node: dict | float) -> float:
     return sum(map(_weight, node.values())) if isinstance(node, dict) else node
 
 
-def _draw(key: Column, name: str, weight: float) -> Column:
-    """An exponential draw of the given rate: the smallest of several wins in proportion to weight."""
-    bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(name)), 11)
-    return -F.log((bits + F.lit(0.5)) / F.lit(float(1 << 53))) / F.lit(weight)
-
-
-def _descend(key: Column, node: dict, path: str) -> Column:
-    """The shard number that a key reaches below a node."""
-    children = {name: child for name, child in sorted(node.items(), key=lambda x: str(x[0])) if _weight(child) > 0}
-    below = {name: _descend(key, child, f"{path}/{name}") if isinstance(child, dict) else F.lit(name)
-             for name, child in children.items()}
-    if len(below) == 1:
-        return next(iter(below.values()))
-    draws = F.array(*[F.struct(_draw(key, f"{path}/{name}", _weight(child)).alias("draw"), F.lit(i).alias("child"))
-                      for i, (name, child) in enumerate(children.items())])
-    won = F.array_min(draws)["child"]
-    # the winner is found once and then picks the branch to go down
-    return F.element_at(F.transform(F.array(won), lambda w: _branch(w, list(below.values()))), 1)
+def _draw(key: Column, shard: int, weight: float) -> Column:
+    """A shard's exponential draw of the given rate: the smallest of several wins in proportion to weight."""
+    bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11)
+    return F.struct((-F.log((bits + F.lit(0.5)) / F.lit(float(1 << 53))) / F.lit(weight)).alias("draw"), F.lit(shard).alias("shard"))
 
 
-def _branch(won: Column, below: list[Column]) -> Column:
-    out = F.when(won == 0, below[0])
-    for i, column in enumerate(below[1:], 1):
-        out = out.when(won == i, column)
-    return out
+def _best_below(key: Column, node: dict) -> Column:
+    """The best draw among the shards below a node, and its shard."""
+    draws = [_best_below(key, child) if isinstance(child, dict) else _draw(key, name, child)
+             for name, child in node.items() if _weight(child) > 0]
+    return F.array_min(F.array(*draws))
 
 
 def shard_of(key: str | Column, tree: Tree) -> Column:
     """The shard of each key.  Null keys are a key like any other; shards of weight 0 get nothing."""
     if _weight(tree) <= 0:
         raise ValueError("no shard has a weight above 0")
-    return _descend(F.col(key) if isinstance(key, str) else key, tree, "").cast("int")
+    return _best_below(F.col(key) if isinstance(key, str) else key, tree)["shard"].cast("int")
 
 
 def numbered_in_shards(docs: DataFrame, shard_col: str, key_col: str, slot_col: str = "slot",
                        part_rows: int = 100_000) -> DataFrame:
-    """``docs`` with a gapless number from 0 within each shard.
+    """``docs`` with a gapless number from 0 within each shard; rows with equal keys are numbered in any order.
 
     A shard may hold more rows than one task can sort, so it is numbered in
     parts of about ``part_rows`` rows, each beginning where the one before ends.

@@ -14,6 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import materialize
+
 ALLOW, BLOCK = "allow", "block"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -64,15 +66,38 @@ def labelled_urls(pages: DataFrame, labels: DataFrame, url_col: str = "url", id_
             .join(verdicts, "_number").select("url", "verdict"))
 
 
+def frequent_tokens(baskets: DataFrame, min_support: float, tokens_col: str = "tokens") -> dict[str, str]:
+    """The tokens in at least a share ``min_support`` of the baskets, each with a name.
+
+    Tokens that stand in exactly the same baskets have one name.  Mined apart, each
+    set of them would be frequent, and the words of one long path would give more
+    sets than can be listed.  There are at most ``1 / min_support`` times the tokens
+    of a URL, whatever the number of URLs.
+    """
+    least = min_support * baskets.count()
+    where = F.sum(F.xxhash64(tokens_col).cast("decimal(38,0)")).alias("where")  # the sum tells sets of baskets apart
+    held = (baskets.withColumn("token", F.explode(tokens_col)).groupBy("token").agg(where, F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= least))
+    names: dict[tuple, str] = {}
+    return {r.token: names.setdefault((r.where, r.n), r.token) for r in sorted(held.collect())}
+
+
+def named_tokens(tokens: str | Column, names: dict[str, str]) -> Column:
+    """The names of a URL's frequent tokens, each once."""
+    if not names:
+        return F.array().cast("array<string>")
+    name = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return F.array_distinct(F.array_compact(F.transform(tokens, lambda t: F.element_at(name, t))))
+
+
 def mined_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9, min_urls: int = 10,
                 tokens_col: str = "tokens", label_col: str = "verdict") -> DataFrame:
     """Association rules from token baskets to a verdict: rule_id, tokens, verdict, confidence, support.
 
-    Support is a share of the labelled URLs, so at most ``1 / min_support``
-    times the tokens of a URL are frequent, whatever the number of URLs.  A rule
-    must also hold for ``min_urls`` of them: among few URLs, a token seen once
-    would make a rule that is always right.  A rule that a shorter one with the
-    same verdict and at least its confidence covers says nothing new and is left out.
+    Support is a share of the labelled URLs.  A rule must also hold for
+    ``min_urls`` of them: among few URLs, a token seen once would make a rule that
+    is always right.  A rule that a shorter one with the same verdict and at least
+    its confidence covers says nothing new and is left out.
     """
     tag = F.concat(F.lit("verdict:"), F.col(label_col))
     baskets = labelled.select(F.array_append(tokens_col, tag).alias("items"))
@@ -81,12 +106,14 @@ def mined_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence:
     found = (model.associationRules.where(F.col("consequent")[0].startswith("verdict:") & enough)
              .select(F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], 9, 100).alias("verdict"),
                      "confidence", "support"))
-    found = found.where(~F.exists("tokens", lambda x: x.startswith("verdict:")))
-    wider = found.select(F.col("tokens").alias("_t"), F.col("verdict").alias("_v"), F.col("confidence").alias("_c"))
-    covered = ((F.col("verdict") == F.col("_v")) & (F.col("_c") >= F.col("confidence"))
-               & (F.size("_t") < F.size("tokens")) & (F.size(F.array_except("_t", "tokens")) == 0))
-    return (found.join(wider, covered, "left_anti")
-            .withColumn("rule_id", F.xxhash64("tokens", "verdict")))
+    found = found.where(~F.exists("tokens", lambda x: x.startswith("verdict:"))).withColumn("rule_id", F.xxhash64("tokens", "verdict"))
+    # a rule is looked up by its first token among the tokens of longer ones
+    wider = found.select(F.col("tokens")[0].alias("_token"), F.col("tokens").alias("_t"), F.col("verdict").alias("_v"),
+                         F.col("confidence").alias("_c"))
+    covered = (found.select("rule_id", "tokens", "verdict", "confidence", F.explode("tokens").alias("_token")).join(wider, "_token")
+               .where((F.col("verdict") == F.col("_v")) & (F.col("_c") >= F.col("confidence"))
+                      & (F.size("_t") < F.size("tokens")) & (F.size(F.array_except("_t", "tokens")) == 0)))
+    return found.join(covered.select("rule_id"), "rule_id", "left_anti")
 
 
 def mined_verdicts(urls: DataFrame, rules: DataFrame, id_col: str, tokens_col: str = "tokens") -> DataFrame:
@@ -116,14 +143,15 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: Da
     host, path = url_host(url_col), url_path(url_col)
     rule, verdict = stated_rule(F.col("host"), F.col("path"), rules)
     judged = (pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
-              .withColumns({"rule": rule, "stated": verdict}))
-    with_tokens = judged.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    baskets = labelled.select(url_tokens(url_host("url"), url_path("url")).alias("tokens"), "verdict")
-    mined = mined_rules(baskets, min_support, min_confidence, min_urls)
+              .withColumns({"rule": rule, "verdict": verdict}))
+    baskets = materialize(labelled.select(url_tokens(url_host("url"), url_path("url")).alias("tokens"), "verdict"))
+    names = frequent_tokens(baskets, min_support)
+    mined = mined_rules(baskets.withColumn("tokens", named_tokens("tokens", names)), min_support, min_confidence, min_urls)
     # equal token sets get equal verdicts, so each set is judged once
-    key = F.xxhash64("tokens")
-    rest = with_tokens.where("stated is null").groupBy(key.alias("basket")).agg(F.first("tokens").alias("tokens"))
-    found = mined_verdicts(rest, mined, "basket").withColumnRenamed("verdict", "mined")
-    return (with_tokens.withColumn("basket", F.when(F.col("stated").isNull(), key))
-            .join(found, F.col("basket") == F.col("_id"), "left")
-            .select(id_col, "host", "path", "rule", F.coalesce("stated", "mined", F.lit(ALLOW)).alias("verdict")))
+    left = (judged.where("verdict is null").drop("verdict")
+            .withColumn("tokens", F.array_sort(named_tokens(url_tokens(F.col("host"), F.col("path")), names)))
+            .withColumn("basket", F.xxhash64("tokens")))
+    found = mined_verdicts(left.select("basket", "tokens").dropDuplicates(["basket"]), mined, "basket")
+    told = left.join(found, F.col("basket") == F.col("_id"), "left").withColumn("verdict", F.coalesce("verdict", F.lit(ALLOW)))
+    columns = [id_col, "host", "path", "rule", "verdict"]
+    return judged.where("verdict is not null").select(*columns).unionByName(told.select(*columns))

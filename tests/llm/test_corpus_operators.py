@@ -164,20 +164,31 @@ def test_short_benchmark_items_are_found_word_for_word(spark):
     items = ["who wrote Hamlet", "Why?", "a b c d e f g h i j k l", " ".join(f"x{i}" for i in range(20)), "", None]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = sorted(map(tuple, contamination.contaminated_passages(docs, bench).collect()))
-    assert found == [(0, 0, 0, 1, 0), (1, 0, 30, 1, 0), (2, 0, 0, 2, 0), (5, 1, 30, 1, 0), (6, 2, 30, 1, 0)]
-    assert sorted(r.doc_id for r in contamination.without_benchmark(docs, bench).collect()) == [3, 4, 7, 8, 9]
-
-
-def test_shards_move_only_into_the_new_one(spark):
-    df = spark.range(40_000).select(F.col("id").alias("key"))
-    small, large = (shard_tree.shard_of("key", shard_tree.even_tree(n)).alias(f"s{n}") for n in (40, 41))
-    placed = shard_tree.numbered_in_shards(df.select("key", small, large), "s40", "key", part_rows=500)
-    rows = placed.toPandas()
-    assert len(rows) == 40_000 and (rows.s40.value_counts() > 850).all() and rows.s40.nunique() == 40
-    moved = rows[rows.s40 != rows.s41]
-    assert set(moved.s41) == {40} and 800 < len(moved) < 1200
-    for _, own in rows.groupby("s40"):
+    assert found == [(0, 0, 0, 1, 0, 3, True), (1, 0, 30, 1, 0, 3, False), (2, 0, 0, 2, 0, 3, False), (5, 1, 30, 1, 0, 1, False),
+                     (6, 2, 30, 1, 0, 12, False)]
+    assert sorted(r.doc_id for r in contamination.without_benchmark(docs, bench, min_tokens=1).collect()) == [3, 4, 7, 8, 9]
+    # a few words that are an item stand in clean texts too
+    assert sorted(r.doc_id for r in contamination.without_benchmark(docs, bench).collect()) == [1, 2, 3, 4, 5, 7, 8, 9]
+
+
+def test_slots_are_gapless(spark):
+    df = spark.range(40_000).select(F.col("id").alias("key"), shard_tree.shard_of("id", shard_tree.even_tree(40)).alias("shard"))
+    rows = shard_tree.numbered_in_shards(df, "shard", "key", part_rows=500).toPandas()
+    assert len(rows) == 40_000 and (rows.shard.value_counts() > 850).all() and rows.shard.nunique() == 40
+    for _, own in rows.groupby("shard"):
         assert sorted(own.slot) == list(range(len(own)))
+    # rows that are equal or have no key get slots of their own, in any order
+    odd = spark.createDataFrame([(None, 1), (None, 1), (7, 1), (7, 2)], "key long, shard int")
+    assert sorted((r.shard, r.slot) for r in shard_tree.numbered_in_shards(odd, "shard", "key").collect()) == [(1, 0), (1, 1), (1, 2), (2, 0)]
+    assert shard_tree.numbered_in_shards(odd.limit(0), "shard", "key").collect() == []
+
+
+def test_one_more_shard_takes_rows_only_into_itself(spark):
+    counts = range(1, 61)
+    rows = spark.range(3000).select(*[shard_tree.shard_of("id", shard_tree.even_tree(n)).alias(f"s{n}") for n in counts]).toPandas()
+    for n in counts[:-1]:
+        moved = rows[f"s{n + 1}"][rows[f"s{n}"] != rows[f"s{n + 1}"]]
+        assert set(moved) == {n} and abs(len(moved) - 3000 / (n + 1)) < 6 * (3000 / (n + 1)) ** 0.5
 
 
 def test_weight_moves_rows_only_within_its_subtree(spark):

@@ -127,6 +127,14 @@ def test_url_rules_come_from_labelled_documents(spark, scratch):
     assert found[121] == "allow"  # one labelled page makes no rule for its host
 
 
+def test_long_paths_do_not_multiply_rules(spark):
+    path = "/".join(f"word{'abcdefghijklmnopqrstuvwxyz'[i]}" for i in range(24))
+    urls = [f"http://a.example.net/{path}/{i}" for i in range(40)] + [f"http://b.example.org/other/{i}" for i in range(40)]
+    labelled = spark.createDataFrame([(u, "block" if "worda" in u else "allow") for u in urls], "url string, verdict string")
+    pages = spark.createDataFrame([(1, "http://c.example.edu/wordx/9"), (2, "http://c.example.edu/9")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_rules.judged_urls(pages, [], labelled).collect()} == {1: "block", 2: "allow"}
+
+
 def test_classifier_on_held_out_documents(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
