@@ -20,6 +20,7 @@ stays the same at any size, and no part of it is broadcast.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -31,6 +32,7 @@ from pyspark.sql import types as T
 from eventide.llm.words import MULTIPLIERS, WordHashes, covered, scrambled, window_hashes
 
 CELL_BITS = 24
+SPACED_WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 LIST_TYPE = "kind int, slice int, chunk int, items binary, twice binary"
 ANSWER_TYPE = "kind int, slice int, chunk int, repeated binary"
 SKETCH, EXACT = 0, 1
@@ -136,10 +138,13 @@ def merged_windows(rows: pa.Table) -> pa.Table:
 
 
 def without_repeated_passages(docs: DataFrame, width: int = 35, chunk_bytes: int = 12 << 20,
-                              id_col: str = "doc_id", text_col: str = "text", passed: Sequence[str] = ()) -> DataFrame:
+                              id_col: str = "doc_id", text_col: str = "text", passed: Sequence[str] = (),
+                              as_spaced: bool = False) -> DataFrame:
     """Per document: id, ``n_words``, ``n_removed`` and ``kept_text``, the other words joined by blanks.
 
-    The columns named by ``passed`` follow unchanged; the text may be one of them.
+    With ``as_spaced`` the words of a text that loses some keep the white space that
+    follows them.  The columns named by ``passed`` follow unchanged; the text may be
+    one of them.
 
     Windows are judged on the texts as given, whole.  Rows are independent, so
     two rows with the same id are two documents.  Null and empty texts have no
@@ -151,7 +156,7 @@ def without_repeated_passages(docs: DataFrame, width: int = 35, chunk_bytes: int
     slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // chunk_bytes))
     inner = {c: "text" if c == text_col else f"passed_{i}" for i, c in enumerate(passed)}  # names free of clashes
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                        F.pmod(F.xxhash64(id_col, F.octet_length(text_col)), F.lit(chunks)).cast("int").alias("chunk"),
+                        F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).cast("int").alias("chunk"),
                         *[F.col(c).alias(name) for c, name in inner.items() if c != text_col])
     result = T.StructType([texts.schema["id"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
                            T.StructField("kept_text", T.StringType()), *[texts.schema[name] for name in inner.values()]])
@@ -173,10 +178,14 @@ def without_repeated_passages(docs: DataFrame, width: int = 35, chunk_bytes: int
         repeated = _marks(answers, EXACT, _per_slice(part))
         gone = covered(np.unique(starts[repeated[group]]), width, int(windows.sizes.sum()))
         kept, removed = [], []
-        for words, first in zip(windows.words, windows.firsts):
+        for row, (words, first) in enumerate(zip(windows.words, windows.firsts)):
             own = gone[first:first + len(words)]
             removed.append(int(own.sum()))
-            kept.append(b" ".join([w for w, out in zip(words, own.tolist()) if not out] if removed[-1] else words).decode())
+            if removed[-1] and as_spaced:
+                spaced = SPACED_WORD.findall(rows["text"][row].as_py().encode("utf-8", "replace"))
+                kept.append(b"".join([w for w, out in zip(spaced, own.tolist()) if not out]).rstrip().decode())
+            else:
+                kept.append(b" ".join([w for w, out in zip(words, own.tolist()) if not out] if removed[-1] else words).decode())
         return pa.table({"id": rows["id"], "n_words": windows.sizes, "n_removed": pa.array(removed, pa.int64()),
                          "kept_text": pa.array(kept, pa.string())} | {name: rows[name] for name in inner.values()})
 

@@ -55,10 +55,12 @@ def fingerprinted(docs: DataFrame, width: int, id_col: str = "doc_id", text_col:
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = np.array([fingerprint(t, width) for t in batch["_text"]], dtype=np.uint64).view(np.int64)
-            yield pd.DataFrame({"_id": batch["_id"].astype("Int64"), "fingerprint": found})
+            yield pd.DataFrame({"_id": batch["_id"], "fingerprint": found})
 
-    return (docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
-            .mapInPandas(measure, "_id long, fingerprint long").withColumnRenamed("_id", id_col))
+    # ids travel as text: beside a null, pandas would round large numbers
+    return (docs.select(F.col(id_col).cast("long").cast("string").alias("_id"), F.col(text_col).alias("_text"))
+            .mapInPandas(measure, "_id string, fingerprint long")
+            .select(F.col("_id").cast("long").alias(id_col), "fingerprint"))
 
 
 def tile_links(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:

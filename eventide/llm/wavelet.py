@@ -216,7 +216,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
         encoder, names, ids = chunk_encoder(shared.value), [], []
         end = np.array([end_id], dtype="<u4")
         for batch in batches:
-            names.extend(None if pd.isna(x) else int(x) for x in batch["_id"])
+            names.extend(None if x is None else int(x) for x in batch["_id"])
             ids.extend(np.concatenate([own, end]) for own in encoder.encode(batch["_text"].tolist()))
         if names:
             shard = TaskContext.get().partitionId()
@@ -228,7 +228,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
 
     rows = (docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
             .repartitionByRange(shards, F.col("_id").asc_nulls_first())
-            .sortWithinPartitions(F.col("_id").asc_nulls_first()))
+            .sortWithinPartitions(F.col("_id").asc_nulls_first())
+            .select(F.col("_id").cast("string"), "_text"))  # beside a null, pandas would round large numbers
     return materialize(rows.mapInPandas(write, "shard int, path string, n_docs long, n_tokens long"))
 
 

@@ -129,6 +129,11 @@ def test_trees_without_both_labels():
     assert trees.probability(np.zeros((2, 10))).tolist() == [0.5, 0.5]
 
 
+def test_large_ids_stay_exact_beside_nulls(spark):
+    docs = spark.createDataFrame([(2**53 + 1, "a b c"), (None, "x y z")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()} == {2**53 + 1: 2**53 + 1, None: None}
+
+
 def test_contamination_matches_brute_force(spark):
     rng = random.Random(9)
     vocabulary = ["".join(rng.choice("abcdefghij") for _ in range(4)) for _ in range(400)]

@@ -45,9 +45,9 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
 
 def test_repeated_passages_are_cut_and_other_texts_stay_as_they_are(spark):
     spaced, other = sentence(6, 40) + "\n\n x ", sentence(7, 10)
-    rows = [row(1, f"{other} {PASSAGE}"), row(1, PASSAGE), row(2, spaced), row(None, f"{PASSAGE} end")]
+    rows = [row(1, f"{other} {PASSAGE}"), row(1, PASSAGE), row(2, spaced), row(None, f"{PASSAGE} end"), row(3, f"a\n\nb  c\n{PASSAGE}\td\n")]
     found = STAGES["repeated passages"](spark, table(spark, rows + ODD), None)
-    expected = [row(1, other), row(2, spaced), row(None, "end"), *ODD]
+    expected = [row(1, other), row(2, spaced), row(None, "end"), row(3, "a\n\nb  c\nd"), *ODD]
     assert kept(found) == sorted(expected, key=repr)
 
 
@@ -65,6 +65,8 @@ def test_whole_pipeline(spark, scratch, empty):
     table(spark, rows).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(i, 1) for i in range(0 if empty else 40)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, EXAM)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
-    found = pipeline.run(spark, scratch).collect()
+    found = pipeline.run(spark, scratch, f"{scratch}/run").collect()
+    (spark.read.parquet(f"{scratch}/documents.parquet").limit(0).write.mode("overwrite").parquet(f"{scratch}/labels.parquet"))
+    assert pipeline.run(spark, scratch, f"{scratch}/run").count() == len(found)  # complete stages don't run again
     assert sorted(r.doc_id for r in found) == list(range(0 if empty else 40))
     assert all(r.token_ids for r in found)
