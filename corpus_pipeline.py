@@ -1,18 +1,20 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage works on all that the one before kept.  ``run`` writes the result of
-every stage to the folder the cluster shares and reads it back, so a stage that
-fails can start again from the last one written.
+every stage to the folder the cluster shares and reads it back, so a run that
+fails can go on from the last stage written.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import boosted_rules, bpe, contamination, passages, simhash
 from eventide.session import run_dir
-from eventide.sources.tables import read_table
+from eventide.sources.tables import complete_attempt, read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -30,7 +32,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur elsewhere; a document left without words goes."""
-    judged = passages.without_repeated_passages(docs, width=35, passed=COLUMNS[1:])
+    judged = passages.without_repeated_passages(docs, width=35, passed=COLUMNS[1:], as_spaced=True)
     cut = F.col("n_removed") > 0
     length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
     return (judged.where(~cut | (F.col("kept_text") != ""))
@@ -57,11 +59,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    docs, folder = read_table(spark, data_dir, "documents"), run_dir(spark, "corpus")
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a data folder.
+
+    Pass the ``folder`` of a run that was stopped to go on after its last complete stage.
+    """
+    docs, folder = read_table(spark, data_dir, "documents"), folder or run_dir(spark, "corpus")
     for number, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{number}-{name.replace(' ', '-')}"
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if not complete_attempt(spark, path):
+            stage(spark, docs, data_dir).write.parquet(f"{path}/{uuid.uuid4().hex}")
+        docs = spark.read.parquet(complete_attempt(spark, path))
     return docs

@@ -17,6 +17,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """A table under ``folder`` that was written to its end, if one of the attempts there was."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found[0].getPath().getParent().toString() if found else None
+
+
 def stored_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The table stored at ``path``, or no rows if nothing is stored there yet.
 
