@@ -1,7 +1,7 @@
 """One row per article URL: the first row seen, or modal measures.
 
-Both reductions are associative aggregates (a minimum of a struct, counts
-per value), so a URL with millions of rows is folded on the map side before
+Both reductions are associative aggregates of few columns (a minimum of a struct,
+counts per value), so a URL with millions of rows is folded on the map side before
 anything is shuffled.
 """
 
@@ -13,22 +13,17 @@ from pyspark.sql import functions as F
 from eventide.functions.dates import leading_file_date
 from eventide.schema import EVENT_COLUMNS, EVENT_TYPES, MEASURES
 
-_ORDER = ["_o_file_day", "_o_event", "_o_file_name"]
-
-
 def first_rows(events: DataFrame, key: str = "source_url") -> DataFrame:
     """The first row of each key in the order file date (from file_name), event id, file name.
 
-    Rows tied on all three are identical copies, so the pick among them does
-    not matter.  A null key forms one group.
+    The first row is picked on these columns alone, and only picked rows are then
+    fetched whole.  Rows tied on all three are identical copies, of which one stays.
+    A null key forms one group.
     """
-    other = [c for c in events.columns if c != key]
-    packed = F.struct(F.substring("file_name", 1, 8).alias("_o_file_day"),
-                      F.col("global_event_id").alias("_o_event"),
-                      F.col("file_name").alias("_o_file_name"),
-                      *[F.col(c) for c in other])
-    firsts = events.groupBy(key).agg(F.min(packed).alias("_first"))
-    return firsts.select(*[F.col("_first")[c].alias(c) if c != key else F.col(key) for c in events.columns])
+    order = F.struct(F.substring("file_name", 1, 8).alias("day"), F.col("global_event_id").alias("event"), F.col("file_name").alias("file"))
+    picked = events.groupBy(key).agg(F.min(order).alias("_first")).select("_first.event", "_first.file")
+    same = (events["global_event_id"] == picked["event"]) & (events["file_name"] == picked["file"])
+    return events.join(picked.hint("shuffle_hash"), same, "left_semi").distinct()
 
 
 def modal_measures(events: DataFrame, measures: list[str] = MEASURES, key: str = "source_url") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import dedup, places, profile
+from eventide.schema import MEASURES
 from eventide.session import run_dir
 from eventide.sources import sinks
 from eventide.sources.tables import news_events
@@ -25,9 +26,10 @@ def top_url_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.top_url_measures(news_events(spark, data_dir))
 
 
-def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics of the five measures over the whole event table."""
-    return profile.describe_measures(news_events(spark, data_dir))
+def describe_measures(spark: SparkSession, data_dir: str, all_numbers: bool = False) -> DataFrame:
+    """Summary statistics of the five measures, or of all numeric columns, over the whole event table."""
+    events = news_events(spark, data_dir)
+    return profile.describe_measures(events, profile.numeric_columns(events) if all_numbers else MEASURES)
 
 
 def distinct_codes(spark: SparkSession, data_dir: str) -> DataFrame:

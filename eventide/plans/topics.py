@@ -18,9 +18,10 @@ from eventide.sources.tables import news_events, read_table
 
 
 def _described_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of every described story, stored: vocabulary, model and labels all read them."""
     described = described_articles_frame(news_events(spark, data_dir),
                                          code_ops.code_dictionary(read_table(spark, data_dir, "code_entries")))
-    return topics.tokenized(described, FILE_KEYS)
+    return materialize(topics.tokenized(described, FILE_KEYS))
 
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

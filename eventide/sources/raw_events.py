@@ -87,6 +87,13 @@ def read_event_files(spark: SparkSession, path: str) -> DataFrame:
     return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
-def scan_events_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed bronze rows of the valid lines of the TSV event files under ``path``."""
-    return parse_valid(read_event_files(spark, path))
+def scan_events_tsv(spark: SparkSession, path: str, skip_files: int = 0) -> DataFrame:
+    """Typed bronze rows of the valid lines of the TSV event files under ``path``.
+
+    The first ``skip_files`` files by name are left out, to go on after those loaded before.
+    """
+    lines = read_event_files(spark, path)
+    if skip_files:
+        names = lines.select("file_name").distinct().orderBy("file_name").offset(skip_files)
+        lines = lines.join(names, "file_name", "left_semi")
+    return parse_valid(lines)

@@ -35,3 +35,8 @@ def stored_or_empty(spark: SparkSession, path: str, schema: str | StructType) ->
 def news_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded events (bronze as stored)."""
     return read_table(spark, data_dir, "news_events")
+
+
+def preview(df: DataFrame, order: list[str], n: int = 10, skip: int = 0) -> DataFrame:
+    """The first n rows in the given order, after ``skip`` of them."""
+    return df.orderBy(*order).offset(skip).limit(n)
