@@ -155,8 +155,9 @@ def without_repeated_passages(docs: DataFrame, width: int = 35, chunk_bytes: int
     chunks = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // chunk_bytes))
     slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // chunk_bytes))
     inner = {c: "text" if c == text_col else f"passed_{i}" for i, c in enumerate(passed)}  # names free of clashes
+    nameless = F.when(F.col(id_col).isNull(), F.col(text_col))  # rows without an id are told apart by their text
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                        F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).cast("int").alias("chunk"),
+                        F.pmod(F.xxhash64(id_col, F.octet_length(text_col), nameless), F.lit(chunks)).cast("int").alias("chunk"),
                         *[F.col(c).alias(name) for c, name in inner.items() if c != text_col])
     result = T.StructType([texts.schema["id"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
                            T.StructField("kept_text", T.StringType()), *[texts.schema[name] for name in inner.values()]])
