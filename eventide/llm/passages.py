@@ -38,15 +38,22 @@ ANSWER_TYPE = "kind int, slice int, chunk int, repeated binary"
 SKETCH, EXACT = 0, 1
 
 
+def words_of(text: pa.StringScalar) -> list[bytes]:
+    return (text.as_py() or "").encode("utf-8", "replace").split()
+
+
 class ChunkWindows:
-    """The windows of a chunk of texts that do not cross from one text to the next."""
+    """The windows of a chunk of texts that do not cross from one text to the next.
+
+    Words are hashed text by text and not kept.
+    """
 
     def __init__(self, texts: pa.ChunkedArray, width: int):
         hashes = WordHashes()
-        self.words = [(t.as_py() or "").encode("utf-8", "replace").split() for t in texts]
-        self.sizes = np.array([len(w) for w in self.words], dtype=np.int64)
+        found = [hashes.of(words_of(t)) for t in texts]
+        self.sizes = np.array([len(own) for own in found], dtype=np.int64)
         self.firsts = np.cumsum(self.sizes) - self.sizes
-        ids = np.concatenate([hashes.of(w) for w in self.words]) if len(self.words) else np.empty(0, np.uint64)
+        ids = np.concatenate(found) if found else np.empty(0, np.uint64)
         room = np.repeat(self.firsts + self.sizes, self.sizes) - np.arange(len(ids))  # words left in the text
         self.starts = np.flatnonzero(room >= width)
         self.first = window_hashes(ids, width, MULTIPLIERS[0])[self.starts]
@@ -179,13 +186,14 @@ def without_repeated_passages(docs: DataFrame, width: int = 35, chunk_bytes: int
         repeated = _marks(answers, EXACT, _per_slice(part))
         gone = covered(np.unique(starts[repeated[group]]), width, int(windows.sizes.sum()))
         kept, removed = [], []
-        for row, (words, first) in enumerate(zip(windows.words, windows.firsts)):
-            own = gone[first:first + len(words)]
+        for text, first, size in zip(rows["text"], windows.firsts, windows.sizes):
+            own = gone[first:first + size]
             removed.append(int(own.sum()))
             if removed[-1] and as_spaced:
-                spaced = SPACED_WORD.findall(rows["text"][row].as_py().encode("utf-8", "replace"))
+                spaced = SPACED_WORD.findall(text.as_py().encode("utf-8", "replace"))
                 kept.append(b"".join([w for w, out in zip(spaced, own.tolist()) if not out]).rstrip().decode())
             else:
+                words = words_of(text)
                 kept.append(b" ".join([w for w, out in zip(words, own.tolist()) if not out] if removed[-1] else words).decode())
         return pa.table({"id": rows["id"], "n_words": windows.sizes, "n_removed": pa.array(removed, pa.int64()),
                          "kept_text": pa.array(kept, pa.string())} | {name: rows[name] for name in inner.values()})

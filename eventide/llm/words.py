@@ -61,14 +61,17 @@ def window_hashes(hashes: np.ndarray, width: int, multiplier: int = MULTIPLIERS[
     """One 64-bit hash per run of ``width`` words, from the hashes of the words.
 
     Each is a polynomial in the multiplier, taken as a difference of running sums.
+    Long sequences are hashed in blocks, with the same result.
     """
-    n = len(hashes) - width + 1
-    if n <= 0:
-        return np.empty(0, dtype=np.uint64)
-    powers, inverses = _power_tables(multiplier, len(hashes))
-    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
-    np.cumsum(hashes * powers, out=sums[1:])
-    return scrambled((sums[width:] - sums[:-width]) * inverses[:n])
+    found = np.empty(max(0, len(hashes) - width + 1), dtype=np.uint64)
+    for at in range(0, len(found), BLOCK_WORDS):
+        block = hashes[at:at + BLOCK_WORDS + width - 1]
+        powers, inverses = _power_tables(multiplier, len(block))
+        sums = np.zeros(len(block) + 1, dtype=np.uint64)
+        np.cumsum(block * powers, out=sums[1:])
+        n = len(block) - width + 1
+        found[at:at + n] = scrambled((sums[width:] - sums[:-width]) * inverses[:n])
+    return found
 
 
 def span_hashes(words: list[bytes], width: int) -> np.ndarray:
