@@ -144,7 +144,7 @@ def merged_windows(rows: pa.Table) -> pa.Table:
     return _answer(rows, merge, 16)
 
 
-def without_repeated_passages(docs: DataFrame, width: int = 35, chunk_bytes: int = 12 << 20,
+def without_repeated_passages(docs: DataFrame, width: int = 35, chunk_bytes: int = 24 << 20,
                               id_col: str = "doc_id", text_col: str = "text", passed: Sequence[str] = (),
                               as_spaced: bool = False) -> DataFrame:
     """Per document: id, ``n_words``, ``n_removed`` and ``kept_text``, the other words joined by blanks.
