@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import boosted_rules, contamination, passages, shard_tree, simhash
 from eventide.llm.components import smallest_reachable
+from eventide.llm.words import BLOCK_WORDS, window_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, chunk string, id string, seed string"
 
@@ -42,8 +43,17 @@ def words_of(text):
     return (text or "").encode().split()
 
 
-@pytest.mark.parametrize("width", [5, 35])
-def test_passages_match_brute_force(docs, width):
+def test_window_hashes_are_the_same_in_blocks():
+    ids = np.random.default_rng(4).integers(0, 1 << 63, 2 * BLOCK_WORDS + 50).astype(np.uint64)
+    found = window_hashes(ids, 35)
+    assert len(found) == len(ids) - 34
+    for at in (0, BLOCK_WORDS - 35, BLOCK_WORDS - 1, BLOCK_WORDS, 2 * BLOCK_WORDS, len(found) - 1):
+        assert window_hashes(ids[at:at + 35], 35).tolist() == [found[at]]
+    assert len(window_hashes(ids[:34], 35)) == 0
+
+
+@pytest.mark.parametrize("width, chunk_bytes", [(5, 24 << 20), (35, 24 << 20), (35, 9_000)])
+def test_passages_match_brute_force(docs, width, chunk_bytes):
     rows = docs.select("doc_id", "text").collect()
     counts = collections.Counter(tuple(w[i:i + width]) for r in rows if (w := words_of(r.text)) for i in range(len(w) - width + 1))
     expected = []
@@ -51,7 +61,7 @@ def test_passages_match_brute_force(docs, width):
         words = words_of(r.text)
         gone = {i + k for i in range(len(words) - width + 1) if counts[tuple(words[i:i + width])] > 1 for k in range(width)}
         expected.append((r.doc_id, len(words), len(gone), b" ".join(w for i, w in enumerate(words) if i not in gone).decode()))
-    found = passages.without_repeated_passages(docs, width).select("doc_id", "n_words", "n_removed", "kept_text").collect()
+    found = passages.without_repeated_passages(docs, width, chunk_bytes).select("doc_id", "n_words", "n_removed", "kept_text").collect()
     assert sorted(map(tuple, found)) == sorted(expected)
     assert any(0 < e[2] < e[1] for e in expected)
 
