@@ -40,7 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rsplit("/", 1)[0] if "/" in current else current
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
         folder = tempfile.mkdtemp(prefix="eventide-")
     if not sc.getCheckpointDir():
