@@ -30,7 +30,11 @@ def token_hashes(text: str | Column) -> Column:
 
 def seeds(table: DataFrame, tokens: str, masks: Sequence[Sequence[int]], span: int,
           shorter: Sequence[int] = ()) -> DataFrame:
-    """``table`` with one row per span and mask: ``at`` (from 1) and ``seed``.
+    """``table`` with one row per span and mask: ``at`` (from 1), ``seed``, ``passage`` and ``length``.
+
+    ``passage`` holds the tokens of the span and ``length`` counts those of the
+    text.  They stand in place of ``tokens``: all matches of a text are in memory
+    at once, so none may carry the whole text.
 
     Each length in ``shorter`` adds the hashes of all runs of so many tokens.
     Near the end of a text, what reads beyond it has a seed too; comparing the
@@ -41,9 +45,10 @@ def seeds(table: DataFrame, tokens: str, masks: Sequence[Sequence[int]], span: i
     """
     least = min([span, *shorter])
     starts = F.when(F.size(tokens) >= least, F.sequence(F.lit(1), F.size(tokens) - least + 1))
-    placed = table.select("*", F.explode_outer(starts).alias("at"))
-    hashed = [F.xxhash64(F.lit(i), *[F.get(tokens, F.col("at") - 1 + p) for p in mask]) for i, mask in enumerate(masks)]
-    hashed += [F.xxhash64(F.slice(tokens, F.col("at"), n)) for n in shorter]
+    placed = (table.select("*", F.explode_outer(starts).alias("at"))
+              .withColumns({"passage": F.slice(tokens, F.col("at"), span), "length": F.size(tokens)}).drop(tokens))
+    hashed = [F.xxhash64(F.lit(i), *[F.get("passage", F.lit(p)) for p in mask]) for i, mask in enumerate(masks)]
+    hashed += [F.xxhash64(F.slice("passage", 1, n)) for n in shorter]
     return placed.select("*", F.explode(F.array(*hashed)).alias("seed"))
 
 
@@ -64,24 +69,24 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, max_changed: in
     short = theirs.where(F.size("_theirs") < span)
     lengths = sorted(r[0] for r in short.select(F.size("_theirs")).distinct().collect())  # fewer than a span has tokens
     items = (seeds(theirs.where(F.size("_theirs") >= span), "_theirs", masks, span)
-             .select("seed", "_item", F.slice("_theirs", F.col("at"), span).alias("_span"), F.size("_theirs").alias("_n")))
+             .select("seed", "_item", F.col("passage").alias("_span"), F.col("length").alias("_n")))
     if lengths:
         items = items.union(short.select(F.xxhash64("_theirs"), "_item", "_theirs", F.size("_theirs")))
     if items.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:  # else both sides are shuffled by seed
         items = F.broadcast(items)
     texts = docs.select(F.col(id_col).alias("_doc"), token_hashes(F.col(text_col)).alias("_ours"))
-    # no lambda here: the join then stays compiled, and the token array is not copied for every span
-    changed = sum(((F.get("_ours", F.col("at") - 1 + k) != F.get("_span", F.lit(k))).cast("int") for k in range(span)), F.lit(0))
+    # no lambda here: the join then stays compiled
+    changed = sum(((F.get("passage", F.lit(k)) != F.get("_span", F.lit(k))).cast("int") for k in range(span)), F.lit(0))
     if lengths:
-        same = F.slice("_ours", F.col("at"), F.size("_span")) == F.col("_span")
+        same = F.slice("passage", 1, F.size("_span")) == F.col("_span")
         changed = F.when(F.size("_span") >= span, changed).when(same, 0)
     # the few spans that remain are counted anew in a step of their own: with the long sum
     # twice in it, the join's code would be too large for the JVM to compile
-    differs = F.zip_with(F.slice("_ours", F.col("at"), F.size("_span")), "_span", lambda a, b: ~a.eqNullSafe(b))
+    differs = F.zip_with(F.slice("passage", 1, F.size("_span")), "_span", lambda a, b: ~a.eqNullSafe(b))
     return (seeds(texts, "_ours", masks, span, lengths).join(items, "seed")
             .where(changed <= max_changed)
             .select("_doc", "_item", "at", "_n", F.size(F.filter(differs, lambda d: d)).alias("changed"),
-                    (F.size("_ours") == F.col("_n")).alias("_equal"))
+                    (F.col("length") == F.col("_n")).alias("_equal"))
             .groupBy(F.col("_doc").alias(id_col), F.col("_item").alias(item_col))
             .agg((F.min("at") - 1).alias("first_token"), F.count_distinct("at").alias("spans"), F.min("changed").alias("changed"),
                  F.max("_n").alias("item_tokens"), F.max(F.col("_equal") & (F.col("changed") == 0)).alias("whole")))

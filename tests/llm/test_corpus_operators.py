@@ -186,6 +186,14 @@ def test_short_benchmark_items_are_found_word_for_word(spark):
     assert sorted(r.doc_id for r in contamination.without_benchmark(docs, bench).collect()) == [1, 2, 3, 4, 5, 7, 8, 9]
 
 
+def test_matches_do_not_carry_the_whole_text(spark):
+    # every word begins a match: with the text in each of them they would take 10 GB
+    text = " ".join(f"w{i}" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    bench = spark.createDataFrame([(5, text)], "item_id long, text string")
+    assert list(map(tuple, contamination.contaminated_passages(docs, bench).collect())) == [(1, 5, 0, 19_988, 0, 20_000, True)]
+
+
 def test_slots_are_gapless(spark):
     df = spark.range(40_000).select(F.col("id").alias("key"), shard_tree.shard_of("id", shard_tree.even_tree(40)).alias("shard"))
     rows = shard_tree.numbered_in_shards(df, "shard", "key", part_rows=500).toPandas()
