@@ -33,6 +33,15 @@ def test_sentence_scores_and_summary(spark):
     assert sentences == ["Dr.", "Who?", "Yes!No."]
 
 
+def forty_megabytes(spark):
+    """Texts that fill ten partitions, where the session has eight for a shuffle."""
+    return spark.range(100).select(F.col("id").alias("doc_id"), F.repeat(F.lit("rain "), 80_000).alias("text"))
+
+
+def test_more_text_is_counted_in_more_tasks(spark):
+    assert summarize.word_frequencies(forty_megabytes(spark)).rdd.getNumPartitions() == 10
+
+
 def test_summary_is_ordered_subset(spark):
     text = " ".join(f"Word{i % 7} topic{i % 3} appears here." for i in range(40))
     docs = spark.createDataFrame([(9, text)], "doc_id long, text string")
