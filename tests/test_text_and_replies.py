@@ -46,6 +46,10 @@ def test_more_text_is_summarised_in_more_tasks(spark):
     assert summarize.extractive_summary(forty_megabytes(spark)).rdd.getNumPartitions() == 10
 
 
+def test_more_text_is_scored_in_more_tasks(spark):
+    assert summarize.sentence_scores(forty_megabytes(spark)).rdd.getNumPartitions() == 10
+
+
 def test_summary_is_ordered_subset(spark):
     text = " ".join(f"Word{i % 7} topic{i % 3} appears here." for i in range(40))
     docs = spark.createDataFrame([(9, text)], "doc_id long, text string")
