master_table_modes: move each whole event row once

Symptom: master_table_modes shuffled six times the size of the table it reads.
Evidence: over 0.10 GB of events it wrote and read 577 MB of shuffle data: 316 MB of whole rows, the picked rows once more for the join with their modes, and 187 MB in three rounds of counts per value.
Fix: one aggregate per URL finds the five modes; only URLs of more than 100,000 rows still have their values counted by many tasks. Modes join the picked row ids first, so whole rows move once, without URL and measures.
Effect: at 1 GB of input CPU 1084 -> 886 s, shuffle 6.08 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.79 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 705 -> 151 MB; at 6 GB of input CPU 4239 -> 2731 s, shuffle 37.45 -> 19.02 GB, spill 0.00 -> 0.00 GB, read 9.84 -> 10.72 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 705 -> 201 MB; with hot keys, at 1 GB of input CPU 1095 -> 863 s, shuffle 5.78 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.74 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 705 -> 151 MB.

@@ -1,8 +1,8 @@
 """One row per article URL: the first row seen, or modal measures.
 
 Both reductions are associative aggregates of few columns (a minimum of a struct,
-counts per value), so a URL with millions of rows is folded on the map side before
-anything is shuffled.
+modes or counts per value), so a URL with millions of rows is folded on the map side
+before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -13,24 +13,49 @@ from pyspark.sql import functions as F
 from eventide.functions.dates import leading_file_date
 from eventide.schema import EVENT_COLUMNS, EVENT_TYPES, MEASURES
 
-def first_rows(events: DataFrame, key: str = "source_url") -> DataFrame:
+# A key with more rows than this has its values counted by many tasks.
+LARGE_KEY_ROWS = 100_000
+
+
+def first_rows(events: DataFrame, key: str = "source_url", found: DataFrame | None = None) -> DataFrame:
     """The first row of each key in the order file date (from file_name), event id, file name.
 
     The first row is picked on these columns alone, and only picked rows are then
     fetched whole.  Rows tied on all three are identical copies, of which one stays.
     A null key forms one group.
+
+    ``found`` holds further columns, one row per key.  Key and columns go with the picks
+    to the rows, so that whole rows are moved only once, and without their key.
     """
     order = F.struct(F.substring("file_name", 1, 8).alias("day"), F.col("global_event_id").alias("event"), F.col("file_name").alias("file"))
-    picked = events.groupBy(key).agg(F.min(order).alias("_first")).select("_first.event", "_first.file")
-    same = (events["global_event_id"] == picked["event"]) & (events["file_name"] == picked["file"])
-    return events.join(picked.hint("shuffle_hash"), same, "left_semi").distinct()
+    picked = (events.groupBy(key).agg(F.min(order).alias("_first"))
+              .select(key, F.col("_first.event").alias("_event"), F.col("_first.file").alias("_file")))
+    rows, kind = events, "left_semi"
+    if found is not None:
+        picked, rows, kind = picked.join(found, key, "left"), events.drop(key), "inner"
+    same = (rows["global_event_id"] == picked["_event"]) & (rows["file_name"] == picked["_file"])
+    return rows.join(picked.hint("shuffle_hash"), same, kind).drop("_event", "_file").distinct()
 
 
-def modal_measures(events: DataFrame, measures: list[str] = MEASURES, key: str = "source_url") -> DataFrame:
+def modal_measures(events: DataFrame, measures: list[str] = MEASURES, key: str = "source_url",
+                   large: int = LARGE_KEY_ROWS) -> DataFrame:
     """Per key, each measure's most frequent non-null value; the smallest wins ties.
 
-    Counts per (key, measure, value) spread a hot key over many tasks; the
-    pick per (key, measure) is a minimum of (-count, value).
+    One aggregate finds them for keys of up to ``large`` rows, as it holds the
+    values of a key in memory.  The values of larger keys are counted by many tasks.
+    """
+    sizes = events.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    # At most one key for every ``large`` rows: a short list.
+    large_keys = F.broadcast(sizes.where(F.col("_n") > large).select(key))
+    usual = (events.join(large_keys, key, "left_anti").groupBy(key)
+             .agg(*[F.mode(F.col(m) + F.lit(0), True).alias(m) for m in measures]))  # -0.0 counts as 0.0
+    return usual.unionByName(_counted_modes(events.join(large_keys, key, "left_semi"), measures, key))
+
+
+def _counted_modes(events: DataFrame, measures: list[str], key: str) -> DataFrame:
+    """Modal measures from counts per (key, measure, value), which spread a key over many tasks.
+
+    The pick per (key, measure) is a minimum of (-count, value).
     """
     pairs = F.array(*[F.struct(F.lit(i).alias("_m"), F.col(m).cast("double").alias("_v"))
                       for i, m in enumerate(measures)])
@@ -51,11 +76,9 @@ def master_table_first(events: DataFrame) -> DataFrame:
 def master_table_modes(events: DataFrame) -> DataFrame:
     """One row per non-null URL with modal measures and the other fields of its first row."""
     with_url = events.where(F.col("source_url").isNotNull())
-    firsts = first_rows(with_url).drop(*MEASURES)
-    modes = modal_measures(with_url)
     other = [c for c in EVENT_COLUMNS + ["file_name"] if c not in MEASURES and c != "source_url"]
-    # A URL missing from ``modes`` has only null measures.
-    return firsts.join(modes, "source_url", "left").select("source_url", *MEASURES, *other)
+    firsts = first_rows(with_url.drop(*MEASURES), found=modal_measures(with_url))
+    return firsts.select("source_url", *MEASURES, *other)
 
 
 def repaired_events(events: DataFrame) -> DataFrame:

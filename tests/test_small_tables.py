@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from datetime import date, datetime
 
 import pytest
 
-from eventide.operators import profile
+from eventide.operators import dedup, profile
 from eventide.plans import articles, codes, feeds, topics
 from eventide.plans.codes import described_articles_frame
 from eventide.sources import raw_events
@@ -134,3 +135,28 @@ def test_snapshots_of_live_silver(spark, folder, scratch):
     assert spark.read.parquet(f"{scratch}/snapshots/complete").count() == 1 and silver() == before and before[0][2] == 3.0
     live_silver.write_changes(rows.where("source_url = 'b'").replace(5.0, 6.0), 2, f"{scratch}/changes")
     assert [r[2] for r in silver()] == [3.0, 6.0]
+
+
+def test_modal_measures(spark):
+    """Ties, nulls, a null key and both zeros, whether or not a key counts as large."""
+    rows = [("a", 1.5, 3), ("a", 1.5, 2), ("a", 0.0, 2), ("a", None, 3), ("b", -0.0, None), ("b", 0.0, None), ("b", 2.0, None), ("b", 2.0, None),
+            ("c", None, None), ("d", float("nan"), 7), (None, 4.0, 1)]
+    events = spark.createDataFrame(rows, "source_url string, avg_tone double, num_sources int")
+    for large in (0, 3, 100):
+        found = {r[0]: (str(r[1]), r[2]) for r in dedup.modal_measures(events, ["avg_tone", "num_sources"], large=large).collect()}
+        if found.get("c"):  # a key without values may be missing
+            assert found.pop("c") == ("None", None)
+        assert found == {"a": ("1.5", 2), "b": ("0.0", None), "d": ("nan", 7), None: ("4.0", 1)}
+
+
+def test_master_table_modes_moves_whole_rows_once(spark, folder):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        plan = dedup.master_table_modes(news_events(spark, folder))._jdf.queryExecution()
+        text = plan.explainString(getattr(spark._jvm.org.apache.spark.sql.execution, "ExplainMode").fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)", text)
+    assert sum("actor1_name" in columns for columns in moved) == 1
+    assert not any("actor1_name" in columns and "source_url" in columns for columns in moved)
