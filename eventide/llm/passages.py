@@ -59,11 +59,9 @@ class ChunkWindows:
         self.first = window_hashes(ids, width, MULTIPLIERS[0])[self.starts]
         self.second = window_hashes(scrambled(ids), width, MULTIPLIERS[1])[self.starts]
 
-    def cells(self, slices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct (slice, cell) numbers in order, which are hit twice, and each window's place among them."""
-        cell = (self.first >> np.uint64(64 - CELL_BITS)) | (self.first % np.uint64(slices) << np.uint64(CELL_BITS))
-        found, place, counts = np.unique(cell, return_inverse=True, return_counts=True)
-        return found, counts > 1, place
+    def cells(self, slices: int) -> np.ndarray:
+        """The (slice, cell) number of each window."""
+        return (self.first >> np.uint64(64 - CELL_BITS)) | (self.first % np.uint64(slices) << np.uint64(CELL_BITS))
 
 
 def _lists(kind: int, chunk: int, slices: np.ndarray, items: np.ndarray, twice: np.ndarray) -> pa.Table:
@@ -89,7 +87,7 @@ def _per_slice(slices: np.ndarray) -> np.ndarray:
 
 def _suspects(windows: ChunkWindows, answers: pa.Table, slices: int):
     """Windows in cells hit twice or more: their numbers, distinct keys in order, marks, places and slices."""
-    found, _, place = windows.cells(slices)
+    found, place = np.unique(windows.cells(slices), return_inverse=True)
     repeated = _marks(answers, SKETCH, _per_slice(found >> np.uint64(CELL_BITS)))
     chosen = np.flatnonzero(repeated[place]) if len(place) else np.empty(0, np.int64)
     first, second = windows.first[chosen], windows.second[chosen]
@@ -170,9 +168,9 @@ def without_repeated_passages(docs: DataFrame, width: int = 35, chunk_bytes: int
                            T.StructField("kept_text", T.StringType()), *[texts.schema[name] for name in inner.values()]])
 
     def sketch(rows: pa.Table) -> pa.Table:
-        found, twice, _ = ChunkWindows(rows["text"], width).cells(slices)
+        found, counts = np.unique(ChunkWindows(rows["text"], width).cells(slices), return_counts=True)
         cells = found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :3]
-        return _lists(SKETCH, rows["chunk"][0].as_py(), (found >> np.uint64(CELL_BITS)).astype(np.int64), cells, twice)
+        return _lists(SKETCH, rows["chunk"][0].as_py(), (found >> np.uint64(CELL_BITS)).astype(np.int64), cells, counts > 1)
 
     def suspect(rows: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(rows):

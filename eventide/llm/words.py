@@ -11,21 +11,18 @@ import xxhash
 
 SEPARATORS = " \t\n\v\f\r"
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd 64-bit numbers
-KEPT_WORDS = 500_000
 BLOCK_WORDS = 1 << 16
 
 
-class WordHashes(dict):
-    """64-bit hashes of words; those seen lately are kept, ``KEPT_WORDS`` at most."""
+class WordHashes:
+    """64-bit hashes of words.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+    Each word is hashed anew: that takes less time than to look up words hashed
+    before, and no memory.
+    """
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+        return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), ">u8").astype(np.uint64)
 
 
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}

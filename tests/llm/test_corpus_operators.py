@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import boosted_rules, contamination, passages, shard_tree, simhash
 from eventide.llm.components import smallest_reachable
-from eventide.llm.words import BLOCK_WORDS, window_hashes
+from eventide.llm.words import BLOCK_WORDS, WordHashes, window_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, chunk string, id string, seed string"
 
@@ -43,6 +44,17 @@ def words_of(text):
     return (text or "").encode().split()
 
 
+def test_word_hashes_keep_no_words():
+    hashes, words = WordHashes(), [b"%d" % i for i in range(50_000)] + [b"", "\u00e9".encode(), b"7"]
+    tracemalloc.start()
+    try:
+        assert hashes.of(words).tolist() == [xxhash.xxh3_64_intdigest(w) for w in words]
+        assert tracemalloc.get_traced_memory()[0] < 100_000
+    finally:
+        tracemalloc.stop()
+    assert len(hashes.of([])) == 0
+
+
 def test_window_hashes_are_the_same_in_blocks():
     ids = np.random.default_rng(4).integers(0, 1 << 63, 2 * BLOCK_WORDS + 50).astype(np.uint64)
     found = window_hashes(ids, 35)
