collect_codes: move event rows once, not their tokens

Symptom: collect_codes shuffled nearly three times the size of the table it reads.
Evidence: over 0.10 GB of events it wrote and read 267 MB of shuffle data: every code token with its URL went to one task to be folded (115 MB) and then to another to be put in a list (141 MB).
Fix: the rows of a URL in a daily file are brought together before their codes are cut into tokens, so tokens and lists stay where they are. Only URLs of more than 100,000 rows in one file still have their tokens folded by many tasks.
Effect: at 1 GB of input CPU 775 -> 749 s, shuffle 3.25 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.28 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 638 -> 110 MB; at 6 GB of input CPU 3646 -> 2613 s, shuffle 20.89 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.70 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 872 -> 340 MB; with hot keys, at 1 GB of input CPU 796 -> 743 s, shuffle 2.82 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.26 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 604 -> 110 MB.

@@ -13,6 +13,8 @@ from eventide.sources import sinks
 from eventide.sources.tables import news_events, read_table
 
 FILE_KEYS = ["file_date", "source_url"]
+# The codes of a URL with more rows than this in one daily file are folded by many tasks.
+LARGE_PAIR_ROWS = 100_000
 
 
 def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +38,19 @@ def decoded_event_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.decode_event_codes(distinct, _dictionary(spark, data_dir))
 
 
-def _file_tokens(events: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """Code tokens per daily file and URL; only of the pairs in ``wanted``, if given."""
+def _file_tokens(events: DataFrame, wanted: DataFrame | None = None, unwanted: DataFrame | None = None) -> DataFrame:
+    """Code tokens per daily file and URL; only of the pairs in ``wanted``, if given.
+
+    With ``unwanted``, pairs to leave out, the rows of each other pair are brought together
+    first.  Then neither their tokens nor lists made of these are moved.
+    """
     rows = ranking.with_file_date(events.where(F.col("source_url").isNotNull()))
     if wanted is not None:
         rows = rows.join(wanted.select(*FILE_KEYS), FILE_KEYS, "left_semi")
+    if unwanted is not None:
+        # Rows grow when cut into tokens, so small partitions are not put together: their number is given.
+        n = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.join(unwanted.select(*FILE_KEYS), FILE_KEYS, "left_anti").repartition(n, *FILE_KEYS)
     return codes.code_tokens(rows, FILE_KEYS, [F.col("global_event_id"), F.col("file_name")])
 
 
@@ -50,10 +60,24 @@ def _empty_if_null(col: str) -> F.Column:
 
 def collect_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily file and URL, the distinct codes of seven code columns in first-appearance order."""
-    events = news_events(spark, data_dir)
-    keys = ranking.with_file_date(events.where(F.col("source_url").isNotNull())).select(*FILE_KEYS).distinct()
-    arrays = codes.code_arrays(_file_tokens(events), FILE_KEYS)
-    return keys.join(arrays, FILE_KEYS, "left").select(*FILE_KEYS, *[_empty_if_null(c) for c in DESCRIPTION_CODE_COLUMNS])
+    return collected_codes(news_events(spark, data_dir))
+
+
+def collected_codes(events: DataFrame, large: int = LARGE_PAIR_ROWS) -> DataFrame:
+    """The code lists of each daily file and URL.
+
+    A pair of up to ``large`` rows is dealt with by one task; the tokens of larger ones are
+    folded by many.
+    """
+    sizes = (ranking.with_file_date(events.where(F.col("source_url").isNotNull()))
+             .groupBy(*FILE_KEYS).agg(F.count(F.lit(1)).alias("_n")))
+    usual_pairs, large_pairs = sizes.where(F.col("_n") <= large), sizes.where(F.col("_n") > large)
+    few = F.broadcast(large_pairs)  # at most one pair for every ``large`` rows
+    usual = codes.code_arrays(_file_tokens(events, unwanted=few), FILE_KEYS)
+    others = codes.code_arrays(_file_tokens(events, wanted=few), FILE_KEYS)
+    # the pairs are hashed, as they take less room than their lists
+    lists = usual_pairs.hint("shuffle_hash").join(usual, FILE_KEYS, "left").unionByName(large_pairs.join(others, FILE_KEYS, "left"))
+    return lists.select(*FILE_KEYS, *[_empty_if_null(c) for c in DESCRIPTION_CODE_COLUMNS])
 
 
 def described_articles_frame(events: DataFrame, dictionary: DataFrame,

@@ -8,10 +8,12 @@ import tempfile
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.operators import dedup, profile
 from eventide.plans import articles, codes, feeds, topics
 from eventide.plans.codes import described_articles_frame
+from eventide.schema import DESCRIPTION_CODE_COLUMNS
 from eventide.sources import raw_events
 from eventide.sources.tables import news_events, preview
 from eventide.streaming import live_silver
@@ -149,14 +151,40 @@ def test_modal_measures(spark):
         assert found == {"a": ("1.5", 2), "b": ("0.0", None), "d": ("nan", 7), None: ("4.0", 1)}
 
 
+def moved_columns(query) -> list[str]:
+    """The columns of each shuffle of a plan; of the final one, if the query has run."""
+    formatted = query._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = query._jdf.queryExecution().explainString(formatted)
+    numbers = re.findall(r"\bExchange \((\d+)\)", text.split("== Initial Plan ==")[0])
+    return [re.search(rf"\n\({n}\) Exchange.*\nInput \[\d+\]: \[(.*)", text)[1] for n in numbers]
+
+
 def test_master_table_modes_moves_whole_rows_once(spark, folder):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
     try:
-        plan = dedup.master_table_modes(news_events(spark, folder))._jdf.queryExecution()
-        text = plan.explainString(getattr(spark._jvm.org.apache.spark.sql.execution, "ExplainMode").fromString("formatted"))
+        moved = moved_columns(dedup.master_table_modes(news_events(spark, folder)))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)", text)
     assert sum("actor1_name" in columns for columns in moved) == 1
     assert not any("actor1_name" in columns and "source_url" in columns for columns in moved)
+
+
+def test_code_lists_of_large_and_small_pairs(spark):
+    """Codes are split at blanks and kept once, whether or not a URL has many rows in a file."""
+    day, other = "20240801.export.CSV", "none.CSV"
+    rows = [(day, 2, A, "GOV USA", "010"), (day, 1, A, "USA", None), (day, 1, A, "USA", None), (day, 3, A, " CHN  GOV ", "020"),
+            (day, 4, B, None, None), (other, 5, A, "USA", "010"), (day, 6, None, "USA", "010")]
+    empty = [F.lit(None).cast("string").alias(c) for c in DESCRIPTION_CODE_COLUMNS if c not in ("actor1_code", "event_code")]
+    events = spark.createDataFrame(rows, "file_name string, global_event_id long, source_url string, actor1_code string, event_code string").select("*", *empty)
+    for large in (0, 1, 100):
+        found = {(str(r.file_date), r.source_url): (r.actor1_code, r.event_code, r.actor2_code) for r in codes.collected_codes(events, large).collect()}
+        assert found == {("2024-08-01", A): (["USA", "GOV", "CHN"], ["010", "020"], []), ("2024-08-01", B): ([], [], []), ("None", A): ([], [], [])}
+
+
+def test_collect_codes_moves_rows_and_not_tokens(spark, folder):
+    found = codes.collect_codes(spark, folder)
+    assert len(found.collect()) == 4
+    moved = moved_columns(found)
+    assert sum("actor1_code" in columns for columns in moved) == 1
+    assert not any("token" in columns or "buf" in columns for columns in moved)
